@@ -17,7 +17,7 @@ SMALLEST_POSITIVE = 4.9e-324
 
 
 def jump_alerts(df: DataFrame, threshold: float, key: str = "id", order: str = "seq",
-                value: str = "temp", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                value: str = "temp", bucket_rows: int | None = None) -> DataFrame:
     """Rows whose value differs from the key's previous one by at least ``threshold``.
 
     The first row of a key never alerts; the previous value always advances.
@@ -80,7 +80,7 @@ def _rise_chain(interval: int):
 
 def rising_alerts(df: DataFrame, interval: int = 10, key: str = "id", order: str = "seq",
                   time: str = "ts", value: str = "temp",
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  bucket_rows: int | None = None) -> DataFrame:
     """Alert when a key's value rises and does not fall for ``interval`` seconds of event time.
 
     Per key in arrival order the state is the last value and an optional due

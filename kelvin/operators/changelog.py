@@ -18,17 +18,25 @@ from kelvin.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, before
 
 
 def running_sum_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,
-                      value: str = "temp", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add running ``_cnt``/``_sum`` per key and the same before the row (``_pcnt``/``_psum``)."""
-    scan = scan_by(df, keys, order, bucket_on, bucket_rows)
+                      value: str = "temp", bucket_rows: int | None = None,
+                      major: Sequence[str] = ()) -> DataFrame:
+    """Add running ``_cnt``/``_sum`` per key and the same before the row (``_pcnt``/``_psum``).
+
+    A bucket's carried sum is the local running sum at its last row, added up
+    over earlier buckets in order, so the sum before a bucket's first row is
+    bit-for-bit the sum reported on the previous row.
+    """
+    scan = scan_by(df, keys, order, bucket_on, bucket_rows, major=major)
+    last = F.struct(*[F.col(c) for c in order])
     rows = (scan.rows
             .withColumn("_lsum", F.sum(value).over(scan.frame()))
             .withColumn("_lcnt", F.count(F.lit(1)).over(scan.frame()))
             .withColumn("_lpsum", F.sum(value).over(scan.frame(end=-1))))
     carried = scan.carry(
-        [F.sum(value).alias("_bs"), F.count(F.lit(1)).alias("_bc")],
+        [F.max_by("_lsum", last).alias("_bs"), F.max("_lcnt").alias("_bc")],
         lambda w: [F.sum("_bs").over(before(w)).alias("_s0"),
-                   F.coalesce(F.sum("_bc").over(before(w)), F.lit(0)).alias("_c0")])
+                   F.coalesce(F.sum("_bc").over(before(w)), F.lit(0)).alias("_c0")],
+        source=rows)
     rows = scan.attach(rows, carried)
 
     def plus(a: str, b: str) -> Column:

@@ -12,12 +12,18 @@ from kelvin.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, UNBOUNDED, Keyed
 
 
 def scan_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,
-            bucket_rows: int = DEFAULT_BUCKET_ROWS, dedupe: bool = True) -> KeyedScan:
+            bucket_rows: int | None = None, dedupe: bool = True,
+            major: Sequence[str] = ()) -> KeyedScan:
     """Scan ``df`` per ``keys`` in ``order``, cutting ``bucket_on`` into ranges.
 
-    ``bucket_on`` must be the first ordering column (or grow with it).
+    Buckets must not decrease along ``order``: ``bucket_on`` is the first
+    ordering column after the ``major`` ones, which lead the bucket as-is
+    (for an order such as (partition, offset)).
     """
-    return KeyedScan(df, keys, list(order), range_bucket(df, bucket_on, bucket_rows), dedupe=dedupe)
+    bucket = range_bucket(df, bucket_on, bucket_rows)
+    if major:
+        bucket = F.struct(*[F.col(c) for c in major], bucket.alias("_range"))
+    return KeyedScan(df, keys, list(order), bucket, dedupe=dedupe)
 
 
 def with_running_count(scan: KeyedScan, out: str = "n", df: DataFrame | None = None) -> DataFrame:
@@ -70,7 +76,7 @@ def with_recent(scan: KeyedScan, value: str, n: int, out: str, df: DataFrame | N
 
 
 def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temp",
-                time: str = "ts", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                time: str = "ts", bucket_rows: int | None = None) -> DataFrame:
     """Running maximum of ``value`` per key, carrying the time of the key's first row."""
     scan = scan_by(df, [key], [order], order, bucket_rows)
     local = scan.rows.withColumn("_lmax", F.max(value).over(scan.frame()))
@@ -85,7 +91,7 @@ def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str =
 
 
 def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temp",
-                   time: str = "ts", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   time: str = "ts", bucket_rows: int | None = None) -> DataFrame:
     """The whole row holding the running maximum per key; the earliest wins ties."""
     scan = scan_by(df, [key], [order], order, bucket_rows)
     best = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("o"), F.col(time).alias("t"))
@@ -99,7 +105,7 @@ def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: st
 
 
 def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temp",
-                   time: str = "ts", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   time: str = "ts", bucket_rows: int | None = None) -> DataFrame:
     """Running maximum per key paired with the current (last-arrived) row's time."""
     scan = scan_by(df, [key], [order], order, bucket_rows)
     local = scan.rows.withColumn("_lmax", F.max(value).over(scan.frame()))
@@ -111,7 +117,7 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: st
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,
-                  out: str = "n", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  out: str = "n", bucket_rows: int | None = None) -> DataFrame:
     """Every row with its 1-based position among its key's rows in ``order``."""
     scan = scan_by(df, keys, order, bucket_on, bucket_rows)
     return with_running_count(scan, out).drop(BUCKET)

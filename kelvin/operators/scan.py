@@ -26,18 +26,23 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 # Target rows per bucket over all keys; a (key, bucket) group never exceeds it
-# by much, so each stays well inside one task's memory.
+# by much, so each stays well inside one task's memory. The session setting
+# ``kelvin.scan.bucketRows`` overrides it.
 DEFAULT_BUCKET_ROWS = 1 << 21
+BUCKET_ROWS_CONF = "kelvin.scan.bucketRows"
 
 UNBOUNDED = Window.unboundedPreceding
 
 
-def range_bucket(df: DataFrame, column: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+def range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) -> Column:
     """A bucket number cutting ``column`` into ranges of about ``bucket_rows`` rows.
 
     One aggregate over the column (min, max, count) sizes the ranges; only
-    that single row reaches the driver.
+    that single row reaches the driver. Without ``bucket_rows`` the session
+    setting ``kelvin.scan.bucketRows`` or :data:`DEFAULT_BUCKET_ROWS` applies.
     """
+    if bucket_rows is None:
+        bucket_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                    F.count(column).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:

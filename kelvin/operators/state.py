@@ -20,7 +20,7 @@ def settings_after(commands: DataFrame) -> DataFrame:
     """
     last_reset = (commands.where(F.col("op") == "reset")
                   .groupBy("id").agg(F.max("cmd_id").alias("_reset")))
-    last_touch = (commands.where(F.col("op").isin("put", "remove") & F.col("name").isNotNull())
+    last_touch = (commands.where(F.col("op").isin("put", "remove"))
                   .groupBy("id", "name")
                   .agg(F.max(F.struct("cmd_id", "op", "value")).alias("_last")))
     joined = last_touch.join(last_reset, "id", "left")
@@ -31,7 +31,7 @@ def settings_after(commands: DataFrame) -> DataFrame:
 
 
 def counts_since_reset(readings: DataFrame, resets: DataFrame, key: str = "id", time: str = "ts",
-                       order: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                       order: str = "seq", bucket_rows: int | None = None) -> DataFrame:
     """Per reading, the key's readings counted since its latest reset at or before it.
 
     ``readings`` has ``key, time, order``; ``resets`` has ``key, time`` (epoch

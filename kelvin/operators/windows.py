@@ -69,7 +69,7 @@ def sliding_by_panes(df: DataFrame, size: int, slide: int, key: str = "id", time
 
 
 def sessions(df: DataFrame, gap: int, key: str = "id", time: str = "ts", order: str = "seq",
-             bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+             bucket_rows: int | None = None) -> DataFrame:
     """Event-time sessions per key: each row spans ``[t, t + gap)``; touching spans merge.
 
     Rows are scanned per key in time order (parallel across time ranges even
@@ -91,7 +91,7 @@ def sessions(df: DataFrame, gap: int, key: str = "id", time: str = "ts", order:
 
 
 def count_window_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order: str = "seq",
-                         value: str = "temp", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                         value: str = "temp", bucket_rows: int | None = None) -> DataFrame:
     """At every ``slide``-th row of a key, the mean of its last ``size`` rows (fewer at first).
 
     Returns ``key, order, n, avg_temp``.
@@ -104,7 +104,7 @@ def count_window_sliding(df: DataFrame, size: int, slide: int, key: str = "id",
 
 
 def count_window_tumbling(df: DataFrame, size: int, key: str = "id", order: str = "seq",
-                          value: str = "temp", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                          value: str = "temp", bucket_rows: int | None = None) -> DataFrame:
     """Mean over each complete block of ``size`` consecutive rows of a key.
 
     Returns ``key, block, first_seq, last_seq, avg_temp``; an incomplete last

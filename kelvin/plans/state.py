@@ -61,10 +61,10 @@ def keyed_map_state(spark: SparkSession, root: str) -> DataFrame:
 
 SETTINGS_SQL = """
 WITH r AS (SELECT id, max(cmd_id) AS reset_id FROM sensor_commands WHERE op = 'reset' GROUP BY id),
-t AS (SELECT id, name, arg_max(op, cmd_id) AS op, arg_max(value, cmd_id) AS value, max(cmd_id) AS cmd_id
-      FROM sensor_commands WHERE op IN ('put', 'remove') AND name IS NOT NULL GROUP BY id, name)
-SELECT t.id, t.name, t.value, t.cmd_id FROM t LEFT JOIN r ON t.id = r.id
-WHERE t.op = 'put' AND (r.reset_id IS NULL OR t.cmd_id > r.reset_id)
+t AS (SELECT id, name, arg_max({'op': op, 'value': value}, cmd_id) AS last, max(cmd_id) AS cmd_id
+      FROM sensor_commands WHERE op IN ('put', 'remove') GROUP BY id, name)
+SELECT t.id, t.name, t.last.value AS value, t.cmd_id FROM t LEFT JOIN r ON t.id = r.id
+WHERE t.last.op = 'put' AND (r.reset_id IS NULL OR t.cmd_id > r.reset_id)
 """
 
 
@@ -145,13 +145,3 @@ def retract_stream(spark: SparkSession, root: str) -> DataFrame:
     out = retractions(rows, F.struct(prev.alias("avgTemp")), F.struct(avg.alias("avgTemp")),
                       F.col("_cnt") == 1, avg != prev)
     return out.select("seq", "is_add", "id", "_msg.avgTemp")
-
-
-AVERAGE_CHANGELOG_SQL = f"""
-WITH r AS (SELECT seq, id, sum(temp) OVER w / count(*) OVER w AS a FROM {CLEAN_READINGS}
-           WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)),
-p AS (SELECT *, lag(a) OVER (PARTITION BY id ORDER BY seq) AS pa FROM r)
-SELECT seq, true AS is_add, id, a AS avgTemp FROM p WHERE pa IS NULL OR a <> pa
-UNION ALL
-SELECT seq, false AS is_add, id, pa AS avgTemp FROM p WHERE pa IS NOT NULL AND a <> pa
-"""
