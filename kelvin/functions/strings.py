@@ -51,7 +51,7 @@ def split_tokens_py(s: str | None, sep: str) -> list[str]:
 # to a signed 32-bit integer, then multiplied by a factor with the same wrap.
 # The body folds 4-hex-digit groups of the UTF-16BE bytes in BIGINT modulo 2^32.
 STRING_HASH_BODY = """
-CASE WHEN s IS NULL THEN NULL ELSE CAST(
+CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST(
   (pmod(
      aggregate(
        sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
@@ -93,6 +93,8 @@ def number_text(c: Column | str) -> Column:
     never an exponent; ``NaN``, ``Infinity`` and ``-Infinity`` are spelled out.
     Spark's own double-to-string gives the shortest digits but switches to an
     exponent outside [1e-3, 1e7); those cases are rewritten in plain form.
+    On Java 17 a few values of 16-17 significant digits get one digit more
+    than the shortest form; the text still reads back to the same double.
     """
     s = _col(c).cast("string")
     pat = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"

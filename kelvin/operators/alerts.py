@@ -34,6 +34,10 @@ def rise_message(sensor, interval: int):
     return F.concat(F.lit("传感器"), sensor, F.lit(f"温度值连续{interval}秒上升"))
 
 
+def _alerts_frame(ids: list, times: list) -> pd.DataFrame:
+    return pd.DataFrame({"id": pd.Series(ids, dtype=object), "alert_ts": pd.Series(times, dtype="int64")})
+
+
 def _rise_chain(interval: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = None
@@ -71,10 +75,11 @@ def _rise_chain(interval: int):
                     due = None
                 last_row = (ids[i], final[i])
             if len(out_id) >= 10000:
-                yield pd.DataFrame({"id": out_id, "alert_ts": out_ts})
+                yield _alerts_frame(out_id, out_ts)
                 out_id, out_ts = [], []
         flush_end()
-        yield pd.DataFrame({"id": out_id, "alert_ts": pd.Series(out_ts, dtype="int64")})
+        if out_id:
+            yield _alerts_frame(out_id, out_ts)
     return run
 
 
