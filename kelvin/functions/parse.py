@@ -56,6 +56,38 @@ def parse_fields(value: Column | str = "value", *, exact_fields: bool = False,
     )
 
 
+def message_pattern(exact_fields: bool, finite_only: bool) -> str:
+    """One anchored pattern that validates a message and captures its fields.
+
+    Under the record rule a trailing empty field is dropped before counting,
+    but such a field is empty and an empty third field never validates, so
+    "at least three fields" is "three fields, then optionally a comma and
+    anything". The CSV rule allows exactly three fields.
+    """
+    number = FINITE_TEXT if finite_only else NUMBER_TEXT
+    rest = "" if exact_fields else "(?:,.*)?"
+    return f"(?s)^([^,]*),([+-]?[0-9]+),({number}){rest}\\z"
+
+
+def with_parsed(df: DataFrame, *, exact_fields: bool = False, finite_only: bool = False,
+                value: str = "value") -> DataFrame:
+    """Add ``_id, _timestamp, _temperature, _valid`` to ``df``.
+
+    One pattern test decides validity (besides the 64-bit range of the
+    time); fields are extracted from the same pattern.
+    """
+    pattern = message_pattern(exact_fields, finite_only)
+    v = F.col(value)
+    ts = F.regexp_extract(v, pattern, 2).try_cast("bigint")
+    matched = v.rlike(pattern)
+    return (df.withColumn("_m", F.coalesce(matched, F.lit(False)))
+            .withColumn("_timestamp", F.when(F.col("_m"), ts))
+            .withColumn("_valid", F.col("_m") & F.col("_timestamp").isNotNull())
+            .withColumn("_id", F.when(F.col("_valid"), F.regexp_extract(v, pattern, 1)))
+            .withColumn("_temperature", F.when(F.col("_valid"), _number(F.regexp_extract(v, pattern, 3))))
+            .drop("_m"))
+
+
 def split_messages(df: DataFrame, *, exact_fields: bool = False, finite_only: bool = False,
                    value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Split messages into (parsed, rejects), keeping every other column.
@@ -64,9 +96,10 @@ def split_messages(df: DataFrame, *, exact_fields: bool = False, finite_only: bo
     keep the raw ``value``. Both come from one projection, so a caller that
     writes both outputs from one job scans the input once.
     """
-    parsed = df.withColumn("_p", parse_fields(value, exact_fields=exact_fields,
-                                              finite_only=finite_only))
-    good = (parsed.where(F.col("_p.valid"))
-            .select(*[c for c in df.columns if c != value], "_p.id", "_p.timestamp", "_p.temperature"))
-    bad = parsed.where(~F.col("_p.valid")).drop("_p")
+    parsed = with_parsed(df, exact_fields=exact_fields, finite_only=finite_only, value=value)
+    keep = [c for c in df.columns if c != value]
+    good = parsed.where(F.col("_valid")).select(
+        *keep, F.col("_id").alias("id"), F.col("_timestamp").alias("timestamp"),
+        F.col("_temperature").alias("temperature"))
+    bad = parsed.where(~F.col("_valid")).select(*df.columns)
     return good, bad

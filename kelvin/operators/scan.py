@@ -59,8 +59,9 @@ class KeyedScan:
     ``keys`` must be non-null columns (callers drop null keys first); an empty
     ``keys`` gives one scan over all rows. ``order`` gives the scan order and
     must be unique within a key; ``bucket`` must not decrease along ``order``.
-    With ``dedupe`` identical rows are collapsed; redelivered copies share keys
-    and bucket, so this happens inside the partitions without another shuffle.
+    With ``dedupe`` redelivered copies (identical rows) are collapsed on
+    (keys, bucket, order), which identify a row; copies share them, so this
+    happens inside the partitions without another shuffle.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -68,7 +69,11 @@ class KeyedScan:
         self.keys = list(keys)
         self.order = list(order)
         rows = df.withColumn(BUCKET, bucket).repartition(*self.keys, BUCKET)
-        self.rows = rows.dropDuplicates() if dedupe else rows
+        named = [c for c in self.order if isinstance(c, str)]
+        if dedupe:
+            rows = (rows.dropDuplicates([*self.keys, BUCKET, *named]) if len(named) == len(self.order)
+                    else rows.dropDuplicates())
+        self.rows = rows
 
     # Windows inside one (keys, bucket) group.
     def ordered(self) -> WindowSpec:
