@@ -192,3 +192,15 @@ UNION ALL
 SELECT topic_part, "offset", false AS is_add, id, pcnt AS cnt, ps / pcnt AS avg_temp FROM p
 WHERE pcnt IS NOT NULL
 """
+
+
+def topic_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine output: messages that do not parse as readings, with partition, offset and raw value."""
+    _, bad = parsed_readings(spark, root)
+    return bad.select("topic_part", "offset", "value")
+
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT topic_part, "offset", value
+FROM {parsed_lines(exact_fields=False, finite_only=False)} WHERE NOT coalesce(valid, false)
+"""

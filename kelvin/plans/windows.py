@@ -275,3 +275,14 @@ EVENT_TIMERS_SQL = f"""
 SELECT id, ts + 10 AS timer_ts, count(*) AS readings FROM {DISTINCT_READINGS}
 WHERE id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+DAY = 86400
+
+
+def daily_coldest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Coldest reading per sensor and UTC day (the tumbling coldest-reading job with one-day windows)."""
+    return coldest(_clean(spark, root), DAY)
+
+
+DAILY_COLDEST_SQL = coldest_sql(DAY)

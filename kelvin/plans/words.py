@@ -78,3 +78,9 @@ SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, f[i] AS word,
 FROM (SELECT line_id, f, unnest(generate_series(1, len(f))) AS i
       FROM (SELECT line_id, {split_tokens('value', ' ')} AS f FROM text_lines))
 """
+
+
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over a folder of plain-text files read line by line."""
+    from kelvin.sources.files import read_text
+    return word_counts(read_text(spark, path))

@@ -62,6 +62,8 @@ ORACLE_CASES = [
     (windows.tumble_apply, windows.WINDOW_TEMP_COUNTS_SQL),
     (windows.tumble_sum, windows.WINDOW_SUMS_SQL),
     (windows.tumble_min_by, windows.COLDEST_PER_WINDOW_SQL),
+    (messages.topic_rejects, messages.REJECTED_MESSAGES_SQL),
+    (windows.daily_coldest_reading, windows.DAILY_COLDEST_SQL),
 ]
 
 # Jobs built on the bucketed ordered scan; run again with tiny buckets so the
