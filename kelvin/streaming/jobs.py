@@ -175,3 +175,78 @@ def distinct_stream(df: DataFrame, ident: tuple[str, ...] = ("seq",), event_time
     if event_time and delay:
         return df.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(ident))
     return df.dropDuplicates(list(ident))
+
+
+def _rising(interval: int):
+    from kelvin.operators.alerts import SMALLEST_POSITIVE
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        last, due, last_seq = state.get if state.exists else (SMALLEST_POSITIVE, None, None)
+        fired: list[int] = []
+        if state.hasTimedOut:
+            if due is not None:
+                fired.append(int(due))
+            due = None
+        else:
+            pdf = pd.concat(list(batches)).drop_duplicates(subset=["seq"]).sort_values("seq")
+            if last_seq is not None:
+                pdf = pdf[pdf["seq"] > last_seq]
+            for t, temp, seq in zip(pdf["ts"].tolist(), pdf["temp"].tolist(), pdf["seq"].tolist()):
+                if due is not None and due <= t:
+                    fired.append(int(due))
+                    due = None
+                if temp > last and due is None:
+                    due = t + interval
+                elif temp < last and due is not None:
+                    due = None
+                last, last_seq = temp, seq
+            if due is not None and due * 1000 <= state.getCurrentWatermarkMs():
+                fired.append(int(due))
+                due = None
+        state.update((float(last), None if due is None else int(due), last_seq))
+        if due is not None:
+            state.setTimeoutTimestamp(int(due) * 1000 + 1)
+        if fired:
+            yield pd.DataFrame({"id": pd.Series([sensor] * len(fired), dtype=object),
+                                "alert_ts": pd.Series(fired, dtype="int64")})
+    return fn
+
+
+def rising_alerts(readings_stream: DataFrame, interval: int = 10, delay: str = "2 seconds") -> DataFrame:
+    """Rising-temperature alerts as a stream, with per-sensor state and event-time timers.
+
+    Each sensor's readings are applied in arrival order as in the batch job;
+    a pending alert fires when a later reading of the sensor reaches its due
+    time, or when the event-time watermark passes it.
+    """
+    from kelvin.operators.alerts import rise_message
+    rows = (readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
+                                  & F.col("temp").isNotNull() & ~F.isnan("temp"))
+            .withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+            .select("seq", "id", "ts", "temp", "rt"))
+    alerts = (rows.groupBy("id")
+              .applyInPandasWithState(_rising(interval), "id string, alert_ts long",
+                                      "last double, due long, seq long", "append",
+                                      GroupStateTimeout.EventTimeTimeout))
+    return alerts.withColumn("message", rise_message(F.col("id"), interval))
+
+
+def event_timers(readings_stream: DataFrame, delay_seconds: int = 10, lateness: str = "2 seconds") -> DataFrame:
+    """One row per distinct (sensor, ts + delay) timer, emitted once the watermark passes it.
+
+    The pending timers and their registration counts live in the state
+    store of a watermarked aggregation.
+    """
+    timers = (readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+              .withColumn("timer_ts", F.col("ts") + delay_seconds)
+              .withColumn("_at", F.timestamp_seconds("timer_ts"))
+              .withWatermark("_at", lateness)
+              .dropDuplicatesWithinWatermark(["seq"]))
+    return (timers.groupBy("id", "_at", "timer_ts").agg(F.count(F.lit(1)).alias("readings"))
+            .select("id", "timer_ts", "readings"))
+
+
+def partition_running_counts(lines_stream: DataFrame) -> DataFrame:
+    """Running message count per topic partition, kept as state per partition."""
+    return running_counts(lines_stream, key="topic_part", order="offset", columns=("topic_part", "offset"))

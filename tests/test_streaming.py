@@ -127,3 +127,56 @@ def test_windowed_stream_emits_closed_windows(spark, scratch):
                  for r in spark.table("tumble_stream").select(
                      "id", "cnt", "avg_temp", F.unix_seconds("window_end").alias("window_end_s")).collect())
     assert got == sorted([("a", 2, 2.0, 10), ("a", 1, 5.0, 20), ("b", 1, 2.0, 20)])
+
+
+def test_rising_alert_stream_matches_batch_on_ordered_input(spark, scratch):
+    from kelvin.operators.alerts import rising_alerts as batch_alerts
+    inbox = os.path.join(scratch, "in")
+    # Made-up readings arriving in event-time order over two files, then a far
+    # later reading of another sensor that moves the watermark past every timer.
+    t0 = 1_700_000_000
+    first = [(1, "a", 0, 5.0), (2, "b", 1, 1.0), (3, "a", 5, 5.0), (4, "b", 3, 0.5), (5, "a", 12, 6.0)]
+    second = [(6, "b", 20, 2.0), (7, "a", 30, 7.0), (8, "a", 33, 6.5), (9, "c", 1000, -1.0)]
+    for chunk in (first, second):
+        spark.createDataFrame([(s, i, t0 + t, v, None) for s, i, t, v in chunk], READINGS_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(inbox)
+    stream = jobs.rising_alerts(parquet_stream(spark, inbox, READINGS_SCHEMA, 1))
+    q = (stream.writeStream.format("memory").queryName("rising_stream").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = sorted((r.id, r.alert_ts) for r in spark.table("rising_stream").collect())
+    batch = spark.read.parquet(inbox).select("seq", "id", "ts", "temp")
+    expected = sorted((r.id, r.alert_ts) for r in batch_alerts(batch, 10).collect() if r.id != "c")
+    assert got == expected
+    assert [(i, t - t0) for i, t in got] == [("a", 10), ("a", 22), ("b", 30)]
+
+
+def test_event_timer_and_partition_count_streams(spark, scratch):
+    root = data_dir("sf0.001")
+    inbox = os.path.join(scratch, "in")
+    src = spark.read.parquet(f"{root}/sensor_readings.parquet")
+    in_order = src.where(F.col("ts").isNotNull()).orderBy("ts")
+    write_chunks(spark, in_order.withColumn("seq", F.col("ts") * 100000 + F.col("seq") % 100000),
+                 inbox, "seq", 3)
+    stream = jobs.event_timers(parquet_stream(spark, inbox, READINGS_SCHEMA, 1), lateness="0 seconds")
+    q = (stream.writeStream.format("memory").queryName("timers_stream").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = {(r.id, r.timer_ts): r.readings for r in spark.table("timers_stream").collect()}
+    from kelvin.plans.windows import event_timer
+    expected = {(r.id, r.timer_ts): r.readings for r in event_timer(spark, root).collect()}
+    last = max(t for _, t in expected)
+    assert all(expected.get(k) == v for k, v in got.items())
+    assert {k: v for k, v in expected.items() if k[1] < last} == {k: v for k, v in got.items() if k[1] < last}
+
+    lines_in = os.path.join(scratch, "lines")
+    lines = spark.read.parquet(f"{root}/sensor_lines.parquet")
+    write_chunks(spark, lines, lines_in, "offset", 3)
+    from kelvin.streaming.sources import LINES_SCHEMA
+    counts = jobs.partition_running_counts(parquet_stream(spark, lines_in, LINES_SCHEMA, 1))
+    out = os.path.join(scratch, "counts")
+    q = jobs.write_batches(counts, out, os.path.join(scratch, "ckpt2"))
+    q.awaitTermination(300)
+    from kelvin.plans.messages import partition_running_count
+    assert rows(spark.read.parquet(out), "topic_part", "offset", "n") == \
+        rows(partition_running_count(spark, root), "topic_part", "offset", "n")
