@@ -180,3 +180,23 @@ def test_event_timer_and_partition_count_streams(spark, scratch):
     from kelvin.plans.messages import partition_running_count
     assert rows(spark.read.parquet(out), "topic_part", "offset", "n") == \
         rows(partition_running_count(spark, root), "topic_part", "offset", "n")
+
+
+def test_late_data_streams_equal_batch(spark, scratch):
+    from kelvin.plans import lateness as batch_lateness
+    from kelvin.streaming import lateness as stream_lateness
+    root = data_dir("odd")
+    inbox = os.path.join(scratch, "in")
+    write_chunks(spark, spark.read.parquet(f"{root}/sensor_readings.parquet"), inbox, "seq", 3)
+    classified, side, carry, updates = (os.path.join(scratch, p) for p in ("cls", "side", "carry", "upd"))
+    q = stream_lateness.start_lateness_router(parquet_stream(spark, inbox, READINGS_SCHEMA, 1),
+                                              classified, side, carry, os.path.join(scratch, "ck1"))
+    q.awaitTermination(600)
+    cols = ("seq", "id", "timestamp", "temperature", "window_start")
+    assert rows(spark.read.parquet(side), *cols) == rows(batch_lateness.late_side_output(spark, root), *cols)
+    cls_stream = spark.readStream.schema(stream_lateness.CLASSIFIED_SCHEMA + ", batch int").parquet(classified)
+    q = stream_lateness.start_coldest_updates(cls_stream, updates, os.path.join(scratch, "ck2"))
+    q.awaitTermination(600)
+    got = stream_lateness.current_windows(spark.read.parquet(updates))
+    cols = ("id", "window_start", "window_end", "timestamp", "temperature", "seq")
+    assert rows(got, *cols) == rows(batch_lateness.coldest_reading_late_data(spark, root), *cols)
