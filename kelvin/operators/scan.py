@@ -59,21 +59,26 @@ class KeyedScan:
     ``keys`` must be non-null columns (callers drop null keys first); an empty
     ``keys`` gives one scan over all rows. ``order`` gives the scan order and
     must be unique within a key; ``bucket`` must not decrease along ``order``.
-    With ``dedupe`` redelivered copies (identical rows) are collapsed on
-    (keys, bucket, order), which identify a row; copies share them, so this
-    happens inside the partitions without another shuffle.
+    With ``dedupe`` redelivered copies (identical rows) are collapsed; copies
+    share keys and bucket, so this happens inside the partitions without
+    another shuffle. The dedupe groups on every column on purpose: grouping
+    columns cannot be pruned, so the per-row branch and the summary branch
+    read the very same shuffle and Spark reuses it instead of shuffling the
+    rows twice.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  bucket: Column, dedupe: bool = False):
         self.keys = list(keys)
         self.order = list(order)
-        rows = df.withColumn(BUCKET, bucket).repartition(*self.keys, BUCKET)
-        named = [c for c in self.order if isinstance(c, str)]
-        if dedupe:
-            rows = (rows.dropDuplicates([*self.keys, BUCKET, *named]) if len(named) == len(self.order)
-                    else rows.dropDuplicates())
-        self.rows = rows
+        # Keys and bucket are non-null by contract; stating it here keeps the
+        # filter Spark would infer from the join-back out of only one branch.
+        present = F.col(BUCKET).isNotNull()
+        for k in self.keys:
+            present = present & F.col(k).isNotNull()
+        self.source = df.withColumn(BUCKET, bucket).where(present)
+        rows = self.source.repartition(*self.keys, BUCKET)
+        self.rows = rows.dropDuplicates() if dedupe else rows
 
     # Windows inside one (keys, bucket) group.
     def ordered(self) -> WindowSpec:
@@ -92,13 +97,17 @@ class KeyedScan:
 
     def carry(self, summary: Sequence[Column],
               prefix: Callable[[WindowSpec], Sequence[Column]],
-              source: DataFrame | None = None) -> DataFrame:
+              source: DataFrame | None = None, before_shuffle: bool = False) -> DataFrame:
         """Summarise each (keys, bucket), then scan the summaries per key.
 
         ``summary`` are aggregate columns over one bucket's rows; ``prefix``
         receives the across-bucket window and returns the carried columns.
+        With ``before_shuffle`` the summary is aggregated from the input
+        before the row shuffle, so Spark combines it map-side and only the
+        small partial results move; use it for aggregates that redelivered
+        copies cannot change (max, min, max-by) over input columns.
         """
-        base = self.rows if source is None else source
+        base = self.source if before_shuffle else (self.rows if source is None else source)
         s = base.groupBy(*self.keys, BUCKET).agg(*summary)
         return s.select(*self.keys, BUCKET, *prefix(self.across()))
 
