@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvin.operators.rolling import scan_by, with_previous
-from kelvin.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, UNBOUNDED, before
+from kelvin.operators.scan import BUCKET, UNBOUNDED, before
 
 # Smallest positive double: the "previous temperature" before a sensor's first
 # reading, so a positive first reading counts as a rise.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.operators.rolling import scan_by
-from kelvin.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, before
+from kelvin.operators.scan import BUCKET, before
 
 
 def running_sum_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,

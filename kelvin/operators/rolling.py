@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelvin.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, UNBOUNDED, KeyedScan, before,
-                                   range_bucket)
+from kelvin.operators.scan import BUCKET, UNBOUNDED, KeyedScan, before, with_key_buckets
 
 
 def scan_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,
@@ -20,10 +19,12 @@ def scan_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on:
     ordering column after the ``major`` ones, which lead the bucket as-is
     (for an order such as (partition, offset)).
     """
-    bucket = range_bucket(df, bucket_on, bucket_rows)
+    split_by = [*keys, *major]
+    bucketed = with_key_buckets(df, split_by, bucket_on, bucket_rows)
     if major:
-        bucket = F.struct(*[F.col(c) for c in major], bucket.alias("_range"))
-    return KeyedScan(df, keys, list(order), bucket, dedupe=dedupe)
+        bucketed = bucketed.withColumn(BUCKET, F.struct(*[F.col(c) for c in major],
+                                                        F.col(BUCKET).alias("_range")))
+    return KeyedScan(bucketed, keys, list(order), None, dedupe=dedupe)
 
 
 def with_running_count(scan: KeyedScan, out: str = "n", df: DataFrame | None = None) -> DataFrame:

@@ -34,6 +34,50 @@ BUCKET_ROWS_CONF = "kelvin.scan.bucketRows"
 UNBOUNDED = Window.unboundedPreceding
 
 
+# At most this many keys are split into several buckets; the table of split
+# keys is broadcast, so its size is bounded by this number whatever the data.
+MAX_SPLIT_KEYS = 100_000
+
+
+def bucket_rows_setting(df: DataFrame, bucket_rows: int | None = None) -> int:
+    if bucket_rows is None:
+        bucket_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+    return max(1, bucket_rows)
+
+
+def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
+                     bucket_rows: int | None = None) -> DataFrame:
+    """Add ``BUCKET``: ranges of ``column`` for hot keys, a single bucket for the rest.
+
+    Per-key counts (partially aggregated before their shuffle) find the keys
+    holding more than the split threshold; each such key's range of
+    ``column`` is cut into pieces of about ``bucket_rows`` rows. The
+    threshold is at least ``bucket_rows`` and at least the total divided by
+    :data:`MAX_SPLIT_KEYS`, so the broadcast table of split keys never holds
+    more than that many rows. Other keys keep one bucket (one summary row).
+    Rows with a null key or ``column`` get a null bucket.
+    """
+    rows = bucket_rows_setting(df, bucket_rows)
+    if not keys:
+        return df.withColumn(BUCKET, range_bucket(df, column, rows))
+    present = F.col(column).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    stats = (df.where(present).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_kn"), F.min(column).alias("_klo"), F.max(column).alias("_khi")))
+    total = stats.agg(F.sum("_kn")).first()[0] or 0
+    threshold = max(rows, -(-total // MAX_SPLIT_KEYS))
+    pieces = F.ceil(F.col("_kn") / F.lit(rows))
+    hot = (stats.where(F.col("_kn") > threshold)
+           .select(*keys, "_klo", F.greatest(F.lit(1), F.ceil((F.col("_khi") - F.col("_klo") + 1) / pieces))
+                   .cast("bigint").alias("_kw")))
+    joined = df.join(F.broadcast(hot), on=list(keys), how="left")
+    bucket = (F.when(~present, F.lit(None))
+              .when(F.col("_kw").isNull(), F.lit(0))
+              .otherwise(F.expr(f"(`{column}` - _klo) div _kw")).cast("bigint"))
+    return joined.withColumn(BUCKET, bucket).drop("_klo", "_kw").select(*df.columns, BUCKET)
+
+
 def range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) -> Column:
     """A bucket number cutting ``column`` into ranges of about ``bucket_rows`` rows.
 
@@ -41,8 +85,7 @@ def range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) ->
     that single row reaches the driver. Without ``bucket_rows`` the session
     setting ``kelvin.scan.bucketRows`` or :data:`DEFAULT_BUCKET_ROWS` applies.
     """
-    if bucket_rows is None:
-        bucket_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+    bucket_rows = bucket_rows_setting(df, bucket_rows)
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                    F.count(column).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
@@ -56,8 +99,9 @@ def range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) ->
 class KeyedScan:
     """Rows partitioned by (keys, bucket) for an ordered scan per key.
 
-    ``keys`` must be non-null columns (callers drop null keys first); an empty
-    ``keys`` gives one scan over all rows. ``order`` gives the scan order and
+    ``keys`` must be non-null columns (rows with a null key are left out); an
+    empty ``keys`` gives one scan over all rows. ``bucket`` is the bucket
+    column, or None when ``df`` already has a ``BUCKET`` column. ``order`` gives the scan order and
     must be unique within a key; ``bucket`` must not decrease along ``order``.
     With ``dedupe`` redelivered copies (identical rows) are collapsed; copies
     share keys and bucket, so this happens inside the partitions without
@@ -68,7 +112,7 @@ class KeyedScan:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                 bucket: Column, dedupe: bool = False):
+                 bucket: Column | None, dedupe: bool = False):
         self.keys = list(keys)
         self.order = list(order)
         # Keys and bucket are non-null by contract; stating it here keeps the
@@ -76,7 +120,8 @@ class KeyedScan:
         present = F.col(BUCKET).isNotNull()
         for k in self.keys:
             present = present & F.col(k).isNotNull()
-        self.source = df.withColumn(BUCKET, bucket).where(present)
+        with_bucket = df if bucket is None else df.withColumn(BUCKET, bucket)
+        self.source = with_bucket.where(present)
         rows = self.source.repartition(*self.keys, BUCKET)
         self.rows = rows.dropDuplicates() if dedupe else rows
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.operators.rolling import scan_by
-from kelvin.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, before
+from kelvin.operators.scan import before
 
 
 def settings_after(commands: DataFrame) -> DataFrame:
@@ -63,5 +63,3 @@ def counts_since_reset(readings: DataFrame, resets: DataFrame, key: str = "id",
     return (rows.where(F.col("_kind") == 1)
             .select(order, key, (n - base).cast("bigint").alias("cnt")))
 
-
-__all__ = ["settings_after", "counts_since_reset", "BUCKET"]

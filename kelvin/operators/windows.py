@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.operators.rolling import mean_of, scan_by, with_previous, with_recent, with_running_count
-from kelvin.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, before
+from kelvin.operators.scan import BUCKET, before
 
 
 def window_start(seconds: Column | str, size: int) -> Column:

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from kelvin.functions.parse import parse_fields
 from kelvin.functions.strings import (number_text, register_string_hash, split_keep_leading,
