@@ -50,12 +50,13 @@ def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
     """Add ``BUCKET``: ranges of ``column`` for hot keys, a single bucket for the rest.
 
     Per-key counts (partially aggregated before their shuffle) find the keys
-    holding more than the split threshold; each such key's range of
-    ``column`` is cut into pieces of about ``bucket_rows`` rows. The
-    threshold is at least ``bucket_rows`` and at least the total divided by
-    :data:`MAX_SPLIT_KEYS`, so the broadcast table of split keys never holds
-    more than that many rows. Other keys keep one bucket (one summary row).
-    Rows with a null key or ``column`` get a null bucket.
+    holding more than ``bucket_rows`` rows; each such key's range of
+    ``column`` is cut into pieces of about ``bucket_rows`` rows. At most the
+    :data:`MAX_SPLIT_KEYS` largest keys are split, so the broadcast table of
+    split keys is bounded whatever the data; a key beyond them holds fewer
+    rows than every split key, i.e. at most total / MAX_SPLIT_KEYS. Other keys
+    keep one bucket (one summary row). Rows with a null key or ``column`` get
+    a null bucket. Nothing is collected to the driver.
     """
     rows = bucket_rows_setting(df, bucket_rows)
     if not keys:
@@ -65,10 +66,9 @@ def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
         present = present & F.col(k).isNotNull()
     stats = (df.where(present).groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_kn"), F.min(column).alias("_klo"), F.max(column).alias("_khi")))
-    total = stats.agg(F.sum("_kn")).first()[0] or 0
-    threshold = max(rows, -(-total // MAX_SPLIT_KEYS))
     pieces = F.ceil(F.col("_kn") / F.lit(rows))
-    hot = (stats.where(F.col("_kn") > threshold)
+    hot = (stats.where(F.col("_kn") > rows)
+           .orderBy(F.col("_kn").desc()).limit(MAX_SPLIT_KEYS)
            .select(*keys, "_klo", F.greatest(F.lit(1), F.ceil((F.col("_khi") - F.col("_klo") + 1) / pieces))
                    .cast("bigint").alias("_kw")))
     joined = df.join(F.broadcast(hot), on=list(keys), how="left")
