@@ -49,15 +49,15 @@ def split_tokens_py(s: str | None, sep: str) -> list[str]:
 
 # 32-bit string hash: h = 31 * h + c over the UTF-16 code units of s, wrapping
 # to a signed 32-bit integer, then multiplied by a factor with the same wrap.
-# The body folds 4-hex-digit groups of the UTF-16BE bytes in BIGINT modulo 2^32.
+# The body folds the 4-hex-digit groups of the UTF-16BE bytes (one group per
+# code unit, split once) in BIGINT modulo 2^32.
 STRING_HASH_BODY = """
 CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST(
   (pmod(
      aggregate(
-       sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
+       regexp_extract_all(hex(encode(s, 'UTF-16BE')), '[0-9A-F]{4}', 0),
        CAST(0 AS BIGINT),
-       (h, i) -> pmod(h * 31 + CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT),
-                      4294967296)
+       (h, unit) -> pmod(h * 31 + CAST(conv(unit, 16, 10) AS BIGINT), 4294967296)
      ) * pmod(CAST(factor AS BIGINT), 4294967296),
      4294967296) + 2147483648) % 4294967296 - 2147483648 AS INT) END
 """

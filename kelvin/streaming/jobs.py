@@ -250,3 +250,74 @@ def event_timers(readings_stream: DataFrame, delay_seconds: int = 10, lateness:
 def partition_running_counts(lines_stream: DataFrame) -> DataFrame:
     """Running message count per topic partition, kept as state per partition."""
     return running_counts(lines_stream, key="topic_part", order="offset", columns=("topic_part", "offset"))
+
+
+def _average_changelog():
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, count, avg, last_seq = state.get if state.exists else (0.0, 0, None, None)
+        pdf = pd.concat(list(batches)).drop_duplicates(subset=["seq"]).sort_values("seq")
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        out_seq, out_add, out_avg = [], [], []
+        for seq, temp in zip(pdf["seq"].tolist(), pdf["temp"].tolist()):
+            total += temp
+            count += 1
+            new = total / count
+            if avg is None:
+                out_seq.append(seq), out_add.append(True), out_avg.append(new)
+            elif new != avg:
+                out_seq += [seq, seq]
+                out_add += [False, True]
+                out_avg += [avg, new]
+            avg, last_seq = new, seq
+        if len(pdf):
+            state.update((total, count, avg, last_seq))
+        if out_seq:
+            yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "is_add": out_add,
+                                "id": key[0], "avgTemp": out_avg})
+    return fn
+
+
+def average_changelog(readings_stream: DataFrame) -> DataFrame:
+    """Changelog of each sensor's running mean temperature: an add for the first
+    reading, then a retraction and an add whenever the mean changes. The sum,
+    count and current mean per sensor are kept as state."""
+    rows = readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
+                                 & F.col("temp").isNotNull() & ~F.isnan("temp"))
+    return (rows.select("seq", "id", "temp").groupBy("id")
+            .applyInPandasWithState(_average_changelog(),
+                                    "seq long, is_add boolean, id string, avgTemp double",
+                                    "total double, count long, avg double, seq long", "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def _processing_timers(delay_ms: int):
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            fire_at = state.get[0]
+            state.remove()
+            yield pd.DataFrame({"kind": ["timer"], "id": [sensor], "seq": pd.Series([None], dtype="Int64"),
+                                "length": pd.Series([None], dtype="Int32"),
+                                "at_ms": pd.Series([fire_at], dtype="int64")})
+            return
+        pdf = pd.concat(list(batches))
+        now = state.getCurrentProcessingTimeMs()
+        state.update((now + delay_ms,))
+        state.setTimeoutDuration(delay_ms)
+        yield pd.DataFrame({"kind": "element", "id": sensor, "seq": pdf["seq"].astype("Int64"),
+                            "length": pd.Series([len(sensor)] * len(pdf), dtype="Int32"),
+                            "at_ms": pd.Series([now] * len(pdf), dtype="int64")})
+    return fn
+
+
+def processing_timers(readings_stream: DataFrame, delay_seconds: int = 5) -> DataFrame:
+    """Per reading its id length (``kind`` = element); per sensor a wall-clock
+    timer ``delay_seconds`` after its latest reading, whose firing emits a
+    ``kind`` = timer row with the firing time. Timer times come from the
+    processing-time clock the state store hands the function."""
+    rows = readings_stream.where(F.col("id").isNotNull()).select("seq", "id")
+    return (rows.groupBy("id")
+            .applyInPandasWithState(_processing_timers(delay_seconds * 1000),
+                                    "kind string, id string, seq long, length int, at_ms long",
+                                    "fire_at long", "append", GroupStateTimeout.ProcessingTimeTimeout))

@@ -200,3 +200,39 @@ def test_late_data_streams_equal_batch(spark, scratch):
     got = stream_lateness.current_windows(spark.read.parquet(updates))
     cols = ("id", "window_start", "window_end", "timestamp", "temperature", "seq")
     assert rows(got, *cols) == rows(batch_lateness.coldest_reading_late_data(spark, root), *cols)
+
+
+def test_average_changelog_stream_matches_batch(spark, scratch):
+    root = data_dir("odd")
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    write_chunks(spark, spark.read.parquet(f"{root}/sensor_readings.parquet"), inbox, "seq", 3)
+    q = jobs.write_batches(jobs.average_changelog(parquet_stream(spark, inbox, READINGS_SCHEMA, 1)),
+                           out, os.path.join(scratch, "ckpt"))
+    q.awaitTermination(300)
+    cols = ("seq", "is_add", "id", "avgTemp")
+    assert rows(spark.read.parquet(out), *cols) == rows(state.retract_stream(spark, root), *cols)
+
+
+def test_processing_timers_fire_after_input(spark, scratch):
+    inbox = os.path.join(scratch, "in")
+    # Made-up readings of two sensors.
+    data = [(1, "a", 10, 1.0, None), (2, "bb", 11, 2.0, None), (3, "a", 12, 3.0, None)]
+    spark.createDataFrame(data, READINGS_SCHEMA).coalesce(1).write.parquet(inbox)
+    stream = jobs.processing_timers(parquet_stream(spark, inbox, READINGS_SCHEMA), delay_seconds=1)
+    q = (stream.writeStream.format("memory").queryName("proc_timers").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(processingTime="500 milliseconds")
+         .start())
+    import time
+    deadline = time.time() + 60
+    while time.time() < deadline:
+        if spark.table("proc_timers").where("kind = 'timer'").count() >= 2:
+            break
+        time.sleep(0.5)
+    q.stop()
+    got = spark.table("proc_timers").collect()
+    elements = sorted((r.seq, r.id, r.length) for r in got if r.kind == "element")
+    assert elements == [(1, "a", 1), (2, "bb", 2), (3, "a", 1)]
+    timers = {r.id: r.at_ms for r in got if r.kind == "timer"}
+    set_at = {r.id: r.at_ms for r in got if r.kind == "element"}
+    assert set(timers) == {"a", "bb"}
+    assert all(timers[k] == set_at[k] + 1000 for k in timers)
