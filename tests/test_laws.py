@@ -171,3 +171,21 @@ def test_processing_time_columns(spark):
     p = readings.proctime_attribute(spark, root)
     assert p.columns == ["seq", "id", "ts", "temp", "pt"]
     assert p.select("pt").distinct().count() == 1
+
+
+@pytest.mark.parametrize("job", [state.keyed_running_count, state.rolling_max_by, windows.session_count,
+                                 windows.count_window_sliding, state.jump_alert])
+def test_results_do_not_depend_on_partitioning(spark, job):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts, bucket_rows in (("3", None), ("17", "211")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            if bucket_rows:
+                spark.conf.set("kelvin.scan.bucketRows", bucket_rows)
+            results.append(sorted((tuple(r) for r in job(spark, root).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("kelvin.scan.bucketRows")
+    assert results[0] == results[1]

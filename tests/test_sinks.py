@@ -135,3 +135,12 @@ def test_document_text_fields(spark):
     df = sinks.search_index_documents(spark, root)
     assert dict(df.dtypes) == {"seq": "bigint", "id": "string", "temp": "string", "ts": "string"}
     assert df.where(F.col("temp").rlike("E")).count() == 0
+
+
+def test_lateness_routes_written_from_one_scan(spark, scratch):
+    root = data_dir("odd")
+    out = os.path.join(scratch, "status")
+    files.write_routed(lateness.classified(spark, root).select("seq", "id", "ts", "temp", "status"), out,
+                       route="status")
+    late = spark.read.parquet(f"{out}/status=too_late")
+    assert sorted(r.seq for r in late.collect()) == sorted(r.seq for r in lateness.late_side_output(spark, root).collect())
