@@ -93,7 +93,7 @@ def topic_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 HOURLY_TOPIC_STATS_SQL = f"""
-SELECT id, to_timestamp(timestamp - (timestamp % 3600 + 3600) % 3600) AS window_start,
+SELECT id, make_timestamp((timestamp - (timestamp % 3600 + 3600) % 3600) * 1000000) AS window_start,
        count(*) AS cnt, min(temperature) AS min_temp, max(temperature) AS max_temp,
        avg(temperature) AS avg_temp
 FROM {parsed_lines(exact_fields=False, finite_only=True)} WHERE valid

@@ -218,7 +218,7 @@ def rowtime_attribute(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("rt", F.timestamp_seconds("ts")))
 
 
-ROWTIME_SQL = f"SELECT seq, id, ts, temp, to_timestamp(ts) AS rt FROM {DISTINCT_READINGS} WHERE ts IS NOT NULL"
+ROWTIME_SQL = f"SELECT seq, id, ts, temp, make_timestamp((ts) * 1000000) AS rt FROM {DISTINCT_READINGS} WHERE ts IS NOT NULL"
 
 
 def proctime_attribute(spark: SparkSession, root: str) -> DataFrame:

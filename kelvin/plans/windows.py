@@ -40,7 +40,7 @@ def tumble_count(spark: SparkSession, root: str, size: int = WINDOW) -> DataFram
 
 
 WINDOW_COUNTS_SQL = f"""
-SELECT id, to_timestamp({_sql_start(15)}) AS window_start, to_timestamp({_sql_start(15)} + 15) AS window_end,
+SELECT id, make_timestamp(({_sql_start(15)}) * 1000000) AS window_start, make_timestamp(({_sql_start(15)} + 15) * 1000000) AS window_end,
        count(*) AS cnt
 FROM {DISTINCT_READINGS} WHERE id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -69,7 +69,7 @@ def tumble_sum(spark: SparkSession, root: str, size: int = WINDOW) -> DataFrame:
 
 
 WINDOW_SUMS_SQL = f"""
-SELECT id, to_timestamp({_sql_start(15)}) AS window_start, to_timestamp({_sql_start(15)} + 15) AS window_end,
+SELECT id, make_timestamp(({_sql_start(15)}) * 1000000) AS window_start, make_timestamp(({_sql_start(15)} + 15) * 1000000) AS window_end,
        arg_min(ts, seq) AS timestamp, sum(temp) AS temperature
 FROM {CLEAN_READINGS} GROUP BY 1, 2, 3
 """
@@ -95,8 +95,8 @@ def tumble_min_by(spark: SparkSession, root: str, size: int = WINDOW) -> DataFra
 
 def coldest_sql(size: int, source: str = CLEAN_READINGS) -> str:
     return f"""
-SELECT id, to_timestamp({_sql_start(size)}) AS window_start,
-       to_timestamp({_sql_start(size)} + {size}) AS window_end,
+SELECT id, make_timestamp(({_sql_start(size)}) * 1000000) AS window_start,
+       make_timestamp(({_sql_start(size)} + {size}) * 1000000) AS window_end,
        arg_min(ts, (temp, seq)) AS timestamp, min(temp) AS temperature, arg_min(seq, (temp, seq)) AS seq
 FROM {source} GROUP BY 1, 2, 3
 """
@@ -113,7 +113,7 @@ def table_tumble(spark: SparkSession, root: str, size: int = TABLE_WINDOW) -> Da
 
 
 WINDOW_COUNT_AVG_SQL = f"""
-SELECT id, count(*) AS cnt, avg(temp) AS avg_temp, to_timestamp({_sql_start(10)} + 10) AS window_end
+SELECT id, count(*) AS cnt, avg(temp) AS avg_temp, make_timestamp(({_sql_start(10)} + 10) * 1000000) AS window_end
 FROM {CLEAN_READINGS} GROUP BY id, 4
 """
 
@@ -129,7 +129,7 @@ def sql_tumble(spark: SparkSession, root: str, size: int = TABLE_WINDOW) -> Data
 
 
 WINDOW_COUNT_AVG_TEMP_SQL = f"""
-SELECT id, count(*) AS cnt, avg(temp) AS avgTemp, to_timestamp({_sql_start(10)} + 10) AS window_end
+SELECT id, count(*) AS cnt, avg(temp) AS avgTemp, make_timestamp(({_sql_start(10)} + 10) * 1000000) AS window_end
 FROM {CLEAN_READINGS} GROUP BY id, 4
 """
 
@@ -142,7 +142,7 @@ def window_udaf(spark: SparkSession, root: str, size: int = WINDOW) -> DataFrame
 
 
 WINDOW_AVERAGES_SQL = f"""
-SELECT id, to_timestamp({_sql_start(15)}) AS window_start, to_timestamp({_sql_start(15)} + 15) AS window_end,
+SELECT id, make_timestamp(({_sql_start(15)}) * 1000000) AS window_start, make_timestamp(({_sql_start(15)} + 15) * 1000000) AS window_end,
        count(*) AS cnt, avg(temp) AS avg_temp
 FROM {CLEAN_READINGS} GROUP BY 1, 2, 3
 """
@@ -156,7 +156,7 @@ def sliding_window_avg(spark: SparkSession, root: str, size: int = 3600, slide:
 
 
 SLIDING_AVERAGES_SQL = f"""
-SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end,
+SELECT id, make_timestamp((ws) * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
        count(*) AS cnt, avg(temp) AS avg_temp
 FROM (SELECT id, temp, {_sql_start(900)} - 900 * k AS ws FROM {CLEAN_READINGS}, range(4) t(k))
 GROUP BY id, ws
@@ -177,7 +177,7 @@ m AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) IS NUL
                       OR ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) > 60 THEN 1 ELSE 0 END AS s
       FROM r),
 g AS (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM m)
-SELECT id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts) + 60) AS session_end, count(*) AS cnt
+SELECT id, make_timestamp((min(ts)) * 1000000) AS session_start, make_timestamp((max(ts) + 60) * 1000000) AS session_end, count(*) AS cnt
 FROM g GROUP BY id, sid
 """
 
@@ -219,7 +219,7 @@ def over_rows(spark: SparkSession, root: str, rows: int = 3) -> DataFrame:
 
 
 ROW_FRAME_SQL = f"""
-SELECT seq, id, to_timestamp(ts) AS rt, count(*) OVER w AS cnt, avg(temp) OVER w AS avg_temp
+SELECT seq, id, make_timestamp((ts) * 1000000) AS rt, count(*) OVER w AS cnt, avg(temp) OVER w AS avg_temp
 FROM {CLEAN_READINGS}
 WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
