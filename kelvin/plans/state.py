@@ -145,3 +145,44 @@ def retract_stream(spark: SparkSession, root: str) -> DataFrame:
     out = retractions(rows, F.struct(prev.alias("avgTemp")), F.struct(avg.alias("avgTemp")),
                       F.col("_cnt") == 1, avg != prev)
     return out.select("seq", "is_add", "id", "_msg.avgTemp")
+
+
+# Per sensor in arrival order, the state (last temperature, due time) is
+# folded row by row; fired due times and those pending at the end are alerts.
+RISING_ALERTS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT id, ts, temp, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM {CLEAN_READINGS}),
+s(id, rn, last, due, fired) AS (
+  SELECT id, CAST(0 AS BIGINT), CAST(4.9e-324 AS DOUBLE), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
+  FROM (SELECT DISTINCT id FROM r)
+  UNION ALL
+  SELECT s.id, r.rn, r.temp,
+         CASE WHEN r.temp > s.last AND (s.due IS NULL OR s.due <= r.ts) THEN r.ts + 10
+              WHEN r.temp < s.last THEN NULL
+              WHEN s.due IS NOT NULL AND s.due <= r.ts THEN NULL
+              ELSE s.due END,
+         CASE WHEN s.due IS NOT NULL AND s.due <= r.ts THEN s.due END
+  FROM s JOIN r ON r.id = s.id AND r.rn = s.rn + 1),
+a AS (
+  SELECT id, fired AS alert_ts FROM s WHERE fired IS NOT NULL
+  UNION ALL
+  SELECT s.id, s.due FROM s JOIN (SELECT id, max(rn) AS rn FROM r GROUP BY id) e ON s.id = e.id AND s.rn = e.rn
+  WHERE s.due IS NOT NULL)
+SELECT id, alert_ts, '传感器' || id || '温度值连续10秒上升' AS message FROM a
+"""
+
+
+# Per sensor in arrival order, a sequential (sum, count) accumulator; a
+# reading that changes the mean retracts the old mean and adds the new one.
+AVERAGE_CHANGELOG_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT seq, id, temp, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM {CLEAN_READINGS}),
+s(id, rn, seq, total, cnt, avg, prev) AS (
+  SELECT id, rn, seq, temp, CAST(1 AS BIGINT), temp, CAST(NULL AS DOUBLE) FROM r WHERE rn = 1
+  UNION ALL
+  SELECT s.id, r.rn, r.seq, s.total + r.temp, s.cnt + 1, (s.total + r.temp) / (s.cnt + 1), s.avg
+  FROM s JOIN r ON r.id = s.id AND r.rn = s.rn + 1)
+SELECT seq, true AS is_add, id, avg AS avgTemp FROM s WHERE prev IS NULL OR avg <> prev
+UNION ALL
+SELECT seq, false AS is_add, id, prev AS avgTemp FROM s WHERE prev IS NOT NULL AND avg <> prev
+"""

@@ -41,6 +41,8 @@ ORACLE_CASES = [
     (sinks.db_upsert_latest_temp, sinks.TABLE_AFTER_UPSERT_SQL),
     (lateness.coldest_reading_late_data, lateness.COLDEST_ADMITTED_SQL),
     (state.jump_alert, state.JUMPS_SQL),
+    (state.rising_alert, state.RISING_ALERTS_SQL),
+    (state.retract_stream, state.AVERAGE_CHANGELOG_SQL),
     (state.resumable_running_count, state.RUNNING_COUNT_SQL),
     (windows.count_window_sliding, windows.SLIDING_COUNT_AVERAGES_SQL),
     (state.rolling_max, state.ROLLING_MAX_SQL),
@@ -75,7 +77,7 @@ SCAN_CASES = [
     if f.__name__ in {
         "partition_running_count", "session_count", "count_window_tumbling", "keyed_running_count",
         "keyed_list_state", "keyed_reducing_state", "stream_word_count", "csv_sensor_count_avg",
-        "jump_alert", "count_window_sliding", "rolling_max", "rolling_max_by", "rolling_reduce",
+        "jump_alert", "rising_alert", "count_window_sliding", "rolling_max", "rolling_max_by", "rolling_reduce",
         "over_rows", "watermark_bounded", "watermark_ascending", "allowed_lateness",
         "late_side_output", "coldest_reading_late_data"}
 ]
