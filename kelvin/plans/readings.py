@@ -267,3 +267,20 @@ def rich_map(spark: SparkSession, root: str) -> DataFrame:
         return batch.assign(subtask=index)[["seq", "id", "subtask"]]
 
     return partitioning.per_task(df, "seq bigint, id string, subtask int", tag)
+
+
+# The id's UTF-16 code units (surrogate pairs above U+FFFF), folded as
+# h = 31 * h + unit modulo 2^32, times 23, shifted to the signed 32-bit range.
+_UTF16_UNITS = """list_concat([0], flatten(list_transform(string_split(id, ''), lambda c:
+    CASE WHEN unicode(c) > 65535
+         THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+         ELSE [unicode(c)] END)))"""
+STRING_HASHES_SQL = f"""
+SELECT seq, id, ts,
+       CASE WHEN id IS NULL THEN NULL WHEN id = '' THEN 0 ELSE
+         CAST(((list_reduce({_UTF16_UNITS}, lambda h, u: (h * 31 + u) % 4294967296) * 23) % 4294967296
+               + 2147483648) % 4294967296 - 2147483648 AS INTEGER) END AS hash_code
+FROM {DISTINCT_READINGS}
+"""
+
+ONE_PARTITION_SQL = f"SELECT seq, id, ts, temp, 0 AS partition FROM {DISTINCT_READINGS}"

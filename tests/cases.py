@@ -43,6 +43,8 @@ ORACLE_CASES = [
     (state.jump_alert, state.JUMPS_SQL),
     (state.rising_alert, state.RISING_ALERTS_SQL),
     (state.retract_stream, state.AVERAGE_CHANGELOG_SQL),
+    (readings.udf_scalar_hash, readings.STRING_HASHES_SQL),
+    (readings.partition_global, readings.ONE_PARTITION_SQL),
     (state.resumable_running_count, state.RUNNING_COUNT_SQL),
     (windows.count_window_sliding, windows.SLIDING_COUNT_AVERAGES_SQL),
     (state.rolling_max, state.ROLLING_MAX_SQL),
