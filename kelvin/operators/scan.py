@@ -60,7 +60,7 @@ def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
     """
     rows = bucket_rows_setting(df, bucket_rows)
     if not keys:
-        return df.withColumn(BUCKET, range_bucket(df, column, rows))
+        return with_range_bucket(df, column, rows)
     present = F.col(column).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -78,22 +78,22 @@ def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
     return joined.withColumn(BUCKET, bucket).drop("_klo", "_kw").select(*df.columns, BUCKET)
 
 
-def range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) -> Column:
-    """A bucket number cutting ``column`` into ranges of about ``bucket_rows`` rows.
+def with_range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) -> DataFrame:
+    """Add ``BUCKET`` cutting ``column`` into ranges of about ``bucket_rows`` rows.
 
-    One aggregate over the column (min, max, count) sizes the ranges; only
-    that single row reaches the driver. Without ``bucket_rows`` the session
-    setting ``kelvin.scan.bucketRows`` or :data:`DEFAULT_BUCKET_ROWS` applies.
+    The range start and width come from one aggregate over the column (min,
+    max, count), evaluated as a scalar subquery inside the plan, so nothing
+    runs on the driver while the query is being built.
     """
-    bucket_rows = bucket_rows_setting(df, bucket_rows)
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                   F.count(column).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return F.lit(0).cast("bigint")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    pieces = max(1, -(-n // bucket_rows))
-    width = max(1, -(-(hi - lo + 1) // pieces))
-    return F.expr(f"(`{column}` - ({lo})) div {width}").cast("bigint")
+    rows = bucket_rows_setting(df, bucket_rows)
+    c = F.col(column)
+    pieces = F.greatest(F.lit(1), F.ceil(F.count(c) / F.lit(rows)))
+    width = F.greatest(F.lit(1), F.ceil((F.max(c) - F.min(c) + 1) / pieces)).cast("bigint")
+    stats = df.agg(F.struct(F.coalesce(F.min(c), F.lit(0)).cast("bigint").alias("lo"),
+                            F.coalesce(width, F.lit(1)).alias("width")).alias("s")).scalar()
+    return (df.withColumn("_rlo", stats.getField("lo")).withColumn("_rw", stats.getField("width"))
+            .withColumn(BUCKET, F.expr(f"(`{column}` - _rlo) div _rw"))
+            .drop("_rlo", "_rw"))
 
 
 class KeyedScan:
