@@ -16,11 +16,13 @@ def csv_table_rows(df: DataFrame, columns: list[str], doubles: tuple[str, ...] =
 
 
 def write_csv_table(df: DataFrame, path: str, columns: list[str], doubles: tuple[str, ...] = (),
-                    checkpoint: str | None = None) -> StreamingQuery | None:
+                    checkpoint: str | None = None, mode: str = "errorifexists") -> StreamingQuery | None:
     """Write ``columns`` as a headerless CSV folder.
 
     A streaming input is written in append mode, so Spark refuses an
-    updating (aggregated) result for this sink; ``checkpoint`` is then required.
+    updating (aggregated) result for this sink; ``checkpoint`` is then
+    required. A batch write fails if ``path`` exists unless the caller
+    passes another ``mode``.
     """
     rows = csv_table_rows(df, columns, doubles)
     if df.isStreaming:
@@ -28,14 +30,16 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str], doubles: tuple
             raise ValueError("a stream needs a checkpoint folder")
         return (rows.writeStream.format("csv").option("header", "false")
                 .option("checkpointLocation", checkpoint).outputMode("append").start(path))
-    rows.write.mode("overwrite").option("header", "false").csv(path)
+    rows.write.mode(mode).option("header", "false").csv(path)
     return None
 
 
-def write_routed(df: DataFrame, path: str, route: str = "output", fmt: str = "parquet") -> None:
+def write_routed(df: DataFrame, path: str, route: str = "output", fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
     """Write every route of ``df`` into ``path/<route>=<name>`` in one job.
 
     The input is scanned once whatever the number of routes (main output and
-    side outputs alike).
+    side outputs alike). Fails if ``path`` exists unless the caller passes
+    another ``mode``.
     """
-    df.write.mode("overwrite").partitionBy(route).format(fmt).save(path)
+    df.write.mode(mode).partitionBy(route).format(fmt).save(path)

@@ -49,21 +49,19 @@ def running_counts(stream: DataFrame, key: str = "id", order: str = "seq",
 
 def write_batches(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                   partition_by: tuple[str, ...] = ()) -> StreamingQuery:
-    """Write each micro-batch to ``path/batch=<id>``, replacing that folder.
+    """Append an insert-only stream to Parquet files under ``path``, exactly once.
 
-    A batch replayed after a failure overwrites its own folder, so the
-    output never holds a row twice; offsets and state come back from
-    ``checkpoint`` on restart.
+    Spark's file sink records each committed micro-batch in a log next to the
+    data; a batch replayed after a failure is committed only once and files
+    of a failed attempt are never listed, so readers of ``path`` see every
+    row once. Offsets and state come back from ``checkpoint`` on restart.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/batch={batch_id}")
-
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.start(path)
 
 
 def start_running_count(readings_stream: DataFrame, path: str, checkpoint: str,

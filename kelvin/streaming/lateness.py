@@ -48,8 +48,10 @@ def start_lateness_router(stream: DataFrame, classified: str, side: str, carry:
                           size: int = 15, delay: int = 2, allowed: int = 60,
                           trigger: dict | None = None) -> StreamingQuery:
     """Classify readings per micro-batch; write all kept rows to ``classified``
-    and too-late rows to ``side`` (both as ``batch=<id>`` folders, replaced on
-    replay). ``carry`` holds each batch's greatest event time."""
+    and too-late rows to ``side`` as ``batch=<id>`` folders. ``carry`` holds
+    each batch's greatest event time. The ``batch=<id>`` folders belong to
+    this job: a batch replayed after a failure replaces its own folder, so
+    point the three paths at folders reserved for it."""
     def route(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _read_carry(spark, carry, batch_id - 1)
