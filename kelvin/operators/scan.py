@@ -115,7 +115,7 @@ class KeyedScan:
                  bucket: Column | None, dedupe: bool = False):
         self.keys = list(keys)
         self.order = list(order)
-        # Keys and bucket are non-null by contract; stating it here keeps the
+        # Keys and bucket must be non-null; stating it here keeps the
         # filter Spark would infer from the join-back out of only one branch.
         present = F.col(BUCKET).isNotNull()
         for k in self.keys:

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used next to the jobs."""
+"""Shared pieces of the SQL statements (DuckDB dialect) that state the jobs' results."""
 
 from __future__ import annotations
 

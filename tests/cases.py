@@ -1,4 +1,4 @@
-"""Jobs paired with the reference SQL that states their result."""
+"""Jobs paired with the SQL statement of their result."""
 
 from kelvin.plans import lateness, messages, readings, sinks, state, windows, words
 

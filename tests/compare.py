@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of reference SQL, as multisets.
+"""Compare a Spark result with the DuckDB result of a SQL statement, as multisets.
 
 Rows are fetched as plain Python values (null stays None, NaN stays NaN);
 timestamps become epoch microseconds and dates epoch days on each side.

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, on clean and on dirty tables."""
+"""Each job equals the SQL statement of its result, on clean and on dirty tables."""
 
 import pytest
 
