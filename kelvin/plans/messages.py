@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.functions.parse import split_messages
+from kelvin.functions.parse import split_messages, with_parsed
 from kelvin.functions.strings import number_text, reading_text, split_keep_leading
 from kelvin.operators.changelog import retractions, running_sum_count
 from kelvin.operators.rolling import running_count
@@ -204,3 +204,22 @@ REJECTED_MESSAGES_SQL = f"""
 SELECT topic_part, "offset", value
 FROM {parsed_lines(exact_fields=False, finite_only=False)} WHERE NOT coalesce(valid, false)
 """
+
+
+READINGS_ROUTE = "readings"
+QUARANTINE_ROUTE = "quarantine"
+
+
+def routed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message with its parse result and ``output`` = readings or quarantine.
+
+    Typed fields are set for readings; quarantined rows keep partition,
+    offset and the raw value. :func:`kelvin.sinks.files.write_routed` writes
+    both outputs from this one scan.
+    """
+    parsed = with_parsed(_messages(spark, root))
+    return parsed.select(
+        "topic_part", "offset", "value",
+        F.col("_id").alias("id"), F.col("_timestamp").alias("timestamp"),
+        F.col("_temperature").alias("temperature"),
+        F.when(F.col("_valid"), F.lit(READINGS_ROUTE)).otherwise(F.lit(QUARANTINE_ROUTE)).alias("output"))

@@ -144,3 +144,18 @@ def test_lateness_routes_written_from_one_scan(spark, scratch):
                        route="status")
     late = spark.read.parquet(f"{out}/status=too_late")
     assert sorted(r.seq for r in late.collect()) == sorted(r.seq for r in lateness.late_side_output(spark, root).collect())
+
+
+def test_parsed_readings_and_quarantine_from_one_scan(spark, scratch):
+    root = data_dir("odd")
+    out = os.path.join(scratch, "topic")
+    files.write_routed(messages.routed_messages(spark, root), out)
+    good = spark.read.parquet(f"{out}/output=readings").select("topic_part", "offset", "id", "timestamp",
+                                                                  "temperature")
+    bad = spark.read.parquet(f"{out}/output=quarantine")
+    expected_good = messages.topic_parse_readings(spark, root)
+    assert sorted(map(str, good.collect())) == sorted(map(str, expected_good.collect()))
+    assert sorted(map(str, bad.select("topic_part", "offset", "value").collect())) == \
+        sorted(map(str, messages.topic_rejects(spark, root).collect()))
+    total = spark.read.parquet(f"{root}/sensor_lines.parquet").select("topic_part", "offset").distinct().count()
+    assert good.count() + bad.count() == total
