@@ -17,11 +17,3 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of text files arriving in ``folder`` as ``value``."""
-    reader = spark.readStream.schema("value string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder)

@@ -43,3 +43,18 @@ def test_csv_table_fails_or_sets_aside_bad_lines(spark, scratch):
     assert sorted(tuple(r) for r in good.collect()) == [("sensor_1", 5, 1.5), ("sensor_2", 6, 2.5)]
     assert sorted(r.value for r in bad.collect()) == ["bad line", "sensor_3,x,1.0", "sensor_4,7,1.0,9"]
     assert read_csv_table(spark, folder, strict=False).where(F.col("id") == "sensor_1").count() == 1
+
+
+def test_text_lines_as_a_stream(spark, scratch):
+    from kelvin.sources.files import stream_text
+    root = data_dir("sf0.001")
+    folder = os.path.join(scratch, "lines")
+    lines = spark.read.parquet(f"{root}/text_lines.parquet").select("value")
+    lines.repartition(2).write.text(folder)
+    q = (stream_text(spark, folder, files_per_batch=1).writeStream.format("memory").queryName("text_stream_lines")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    got = spark.table("text_stream_lines")
+    assert sorted(r.value for r in got.collect()) == sorted(r.value for r in lines.collect())
+    assert sorted(tuple(r) for r in words.word_counts(got).collect()) == \
+        sorted(tuple(r) for r in words.batch_word_count(spark, root).collect())
