@@ -58,3 +58,12 @@ def test_text_lines_as_a_stream(spark, scratch):
     assert sorted(r.value for r in got.collect()) == sorted(r.value for r in lines.collect())
     assert sorted(tuple(r) for r in words.word_counts(got).collect()) == \
         sorted(tuple(r) for r in words.batch_word_count(spark, root).collect())
+
+
+def test_topic_messages_as_typed_csv_table(spark):
+    from kelvin.sources.topics import topic_as_csv_table
+    # Made-up topic messages: one reading per value.
+    msgs = spark.createDataFrame([(0, 0, "sensor_1,1547718199,35.8"), (0, 1, "sensor_6,1547718201,15.4")],
+                                 "topic_part int, offset bigint, value string")
+    got = sorted(tuple(r) for r in topic_as_csv_table(msgs).collect())
+    assert got == [(0, 0, "sensor_1", 1547718199, 35.8), (0, 1, "sensor_6", 1547718201, 15.4)]
