@@ -80,3 +80,25 @@ FROM sensor_temp s LEFT JOIN l ON s.id = l.id
 UNION ALL
 SELECT l.id, l.latest FROM l WHERE l.id NOT IN (SELECT id FROM sensor_temp)
 """
+
+
+def stored_temp_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored ``sensor_temp`` entry next to its sensor's latest reading, and the drift.
+
+    Finds stale entries of the key-value table: ``drift`` = latest - stored,
+    null when the sensor has no reading (or the entry has no value). Every
+    stored row is kept, duplicates included.
+    """
+    latest = latest_temps(readings(spark, root, "seq", "id", "temp"))
+    stored = stored_temps(spark, root)
+    return (stored.join(latest, "id", "left")
+            .select("id", F.col("temp").alias("stored_temp"), F.col("latest").alias("latest_temp"),
+                    (F.col("latest") - F.col("temp")).alias("drift")))
+
+
+STORED_TEMP_DRIFT_SQL = """
+WITH l AS (SELECT id, arg_max(temp, seq) AS latest FROM sensor_readings
+           WHERE id IS NOT NULL AND temp IS NOT NULL GROUP BY id)
+SELECT s.id, s.temp AS stored_temp, l.latest AS latest_temp, l.latest - s.temp AS drift
+FROM sensor_temp s LEFT JOIN l ON s.id = l.id
+"""

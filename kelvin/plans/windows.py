@@ -286,3 +286,31 @@ def daily_coldest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 DAILY_COLDEST_SQL = coldest_sql(DAY)
+
+
+SILENCE = 3600
+
+
+def sensor_silence_alert(spark: SparkSession, root: str, gap: int = SILENCE) -> DataFrame:
+    """Gaps of more than ``gap`` seconds of event time between a sensor's consecutive readings.
+
+    Readings are ordered per sensor by (ts, seq) with the parallel scan, so
+    a sensor sending most readings is spread over tasks. One row per gap:
+    the reading before it, the reading ending it and the gap length.
+    """
+    from kelvin.operators.rolling import scan_by, with_previous
+    df = readings(spark, root, "seq", "id", "ts").where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    scan = scan_by(df, ["id"], ["ts", "seq"], "ts")
+    rows = with_previous(scan, "ts", "_prev")
+    return (rows.where(F.col("ts") - F.col("_prev") > gap)
+            .select("id", W.as_time("_prev").alias("silent_from"), W.as_time("ts").alias("silent_until"),
+                    (F.col("ts") - F.col("_prev")).alias("gap_seconds"), F.col("seq").alias("next_seq")))
+
+
+SILENCES_SQL = f"""
+SELECT id, make_timestamp(p * 1000000) AS silent_from, make_timestamp(ts * 1000000) AS silent_until,
+       ts - p AS gap_seconds, seq AS next_seq
+FROM (SELECT id, ts, seq, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS p
+      FROM {DISTINCT_READINGS} WHERE id IS NOT NULL AND ts IS NOT NULL)
+WHERE ts - p > 3600
+"""

@@ -68,6 +68,8 @@ ORACLE_CASES = [
     (windows.tumble_min_by, windows.COLDEST_PER_WINDOW_SQL),
     (messages.topic_rejects, messages.REJECTED_MESSAGES_SQL),
     (windows.daily_coldest_reading, windows.DAILY_COLDEST_SQL),
+    (sinks.stored_temp_drift, sinks.STORED_TEMP_DRIFT_SQL),
+    (windows.sensor_silence_alert, windows.SILENCES_SQL),
 ]
 
 # Jobs built on the bucketed ordered scan; run again with tiny buckets so the
@@ -80,6 +82,6 @@ SCAN_CASES = [
         "partition_running_count", "session_count", "count_window_tumbling", "keyed_running_count",
         "keyed_list_state", "keyed_reducing_state", "stream_word_count", "csv_sensor_count_avg",
         "jump_alert", "rising_alert", "count_window_sliding", "rolling_max", "rolling_max_by", "rolling_reduce",
-        "over_rows", "watermark_bounded", "watermark_ascending", "allowed_lateness",
+        "over_rows", "sensor_silence_alert", "watermark_bounded", "watermark_ascending", "allowed_lateness",
         "late_side_output", "coldest_reading_late_data"}
 ]
