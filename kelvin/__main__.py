@@ -1,6 +1,7 @@
 """Run one job by name and write its result as Parquet.
 
     python -m kelvin <job> <tables folder> <output folder>
+    python -m kelvin --explain <job> <tables folder>
     python -m kelvin --list
 """
 
@@ -17,6 +18,10 @@ def main(argv: list[str]) -> int:
         for name in sorted(JOBS):
             print(name)
         return 0
+    if argv[:1] == ["--explain"] and len(argv) == 3 and argv[1] in JOBS:
+        spark = build_session(app=f"kelvin-{argv[1]}")
+        JOBS[argv[1]](spark, argv[2]).explain("formatted")
+        return 0
     if len(argv) != 3 or argv[0] not in JOBS:
         print(__doc__, file=sys.stderr)
         return 2

@@ -19,3 +19,8 @@ def test_command_line_runs_a_job(spark, scratch):
     assert main(["no_such_job", data_dir("sf0.001"), out]) == 2
     assert main(["tumble_min_by", data_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == JOBS["tumble_min_by"](spark, data_dir("sf0.001")).count()
+
+
+def test_command_line_explains_a_job(capsys):
+    assert main(["--explain", "table_select_where", data_dir("sf0.001")]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
