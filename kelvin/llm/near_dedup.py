@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kelvin.llm.components import connected_components
 from kelvin.llm.storage import materialized
+from kelvin.llm.words import POWER, mix, word_hashes
 
 # A pair with similarity 0.8 agrees in none of the bands once in two million times.
 BANDS, ROWS = 48, 6
@@ -36,29 +37,8 @@ PIVOTS = 3
 SURELY = 16.0
 
 _random = np.random.default_rng(20240229)
-_BYTES = _random.integers(0, 2 ** 64, 256, np.uint64)
 _FACTORS = _random.integers(0, 2 ** 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _random.integers(0, 2 ** 64, REGISTERS, np.uint64)
-_POWER = 0x9E3779B97F4A7C17
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit integers."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash per word; words are what stands between ASCII white space."""
-    raw = np.frombuffer(text.strip(), np.uint8)
-    if not len(raw):
-        return np.empty(0, np.uint64)
-    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
-    place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
-    powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _POWER, np.uint64))
-    return _mix(np.add.reduceat(np.where(space, np.uint64(0), _BYTES[raw] * powers[place]), starts))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -72,7 +52,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     count = max(1, len(hashes) - words + 1)
     total = np.full(count, min(words, len(hashes)), np.uint64)
     for i in range(min(words, len(hashes))):
-        total = _mix(total * np.uint64(_POWER) + hashes[i:i + count])
+        total = mix(total * POWER + hashes[i:i + count])
     return np.unique(total)
 
 
@@ -116,7 +96,7 @@ def _sketched(words: int):
                 sets = [shingle_set(t, words) for t in part.column(1).to_pylist()]
                 full = [s for s in sets if len(s)]
                 rows = iter(sketches(full)) if full else iter(())
-                marks = [(int(_mix(s).sum()) << 64 | int(_mix(s ^ _MASKS[0]).sum())).to_bytes(16) for s in sets]
+                marks = [(int(mix(s).sum()) << 64 | int(mix(s ^ _MASKS[0]).sum())).to_bytes(16) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(marks, pa.binary()),
                      pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary())],
