@@ -195,10 +195,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = parts.join(spread, "bucket").where("component <> pivot.component").select(
                 F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
         else:
+            # A pair that shares several buckets is compared for the first of them only.
             left = parts.join(spread.select("bucket"), "bucket")
-            pairs = left.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a")).join(
-                left.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b")), "bucket",
-            ).where("a < b and of_a <> of_b").select("a", "b")
+            shared_by = left.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))  # at most BANDS
+            left = left.join(shared_by, "node").join(known.select("node", "size"), "node")
+            one, other = (left.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "buckets", "size")))
+                          for side in "ab")
+            pairs = one.join(other, "bucket").where(
+                (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
+                & (F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size") - 1e-6)
+                & (F.element_at(F.array_intersect("a_buckets", "b_buckets"), 1) == F.col("bucket")),
+            ).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
         new = links(pairs.distinct())
         found = materialized(new if found is None else found.union(new))
         components = connected_components(found)

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.llm.storage import materialized
+
 # Texts are compressed in blocks, so a dictionary helps all along a long text.
 BLOCK = 512
 LEVEL = 3
@@ -80,31 +82,35 @@ def _dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-                        rows_per_class: int = 3000, blocks_per_row: int = 4) -> QualityModel:
-    """Fit the classifier on labelled texts (1 good, 0 bad).
+def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        label_col: str = "label", rows_per_class: int = 3000, blocks_per_row: int = 4) -> QualityModel:
+    """Fit the classifier on the texts of labelled documents (1 good, 0 bad).
 
-    At most ``rows_per_class`` texts of each label are used, chosen by a hash of
-    the text; each gives ``blocks_per_row`` blocks, spread over its whole
-    length, to its dictionary, and its compressed sizes to the curve. Rows with
-    a null text or another label are left out. Without rows of both labels the
+    At most ``rows_per_class`` documents of each label are used, chosen by a hash
+    of the id; each gives ``blocks_per_row`` blocks, spread over its whole
+    length, to its dictionary, and its compressed sizes to the curve. Null texts,
+    null ids and other labels are left out. Without texts of both labels the
     model scores every text 0.5.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    order = F.xxhash64("text")
-    chosen = [rows.where((F.col("label") == label) & F.col("text").isNotNull()).orderBy(order, "text")
-              .limit(rows_per_class) for label in (0, 1)]
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    drawn = [labels.where((F.col("label") == label) & F.col("id").isNotNull())
+             .orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1)]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    # The drawn ids are few, so the texts needn't be shuffled to meet them.
+    chosen = rows.join(F.broadcast(materialized(drawn[0].union(drawn[1]))), "id").select("text", "label")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_blocks((t or "").encode()) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(
-                [b for p in parts for b in p[::max(1, len(p) // blocks_per_row)][:blocks_per_row]], pa.binary())], ["block"])
+            parts = [_blocks(t.encode()) for t in batch.column(0).to_pylist()]
+            picked = [p[::max(1, len(p) // blocks_per_row)][:blocks_per_row] for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(picked, pa.list_(pa.binary())), batch.column(1)], ["blocks", "label"])
 
-    samples = [[bytes(r.block) for r in c.select("text").mapInArrow(spread, "block binary").collect()] for c in chosen]
+    samples: tuple[list[bytes], list[bytes]] = ([], [])
+    for row in chosen.mapInArrow(spread, "blocks array<binary>, label int").collect():
+        samples[row["label"]].extend(map(bytes, row["blocks"]))
     if not all(samples):
         return QualityModel((b"", b""))
-    model = QualityModel((_dictionary(samples[0]), _dictionary(samples[1])))
+    model = QualityModel((_dictionary(sorted(samples[0])), _dictionary(sorted(samples[1]))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = model.compressors()
@@ -112,8 +118,7 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
             sizes = _sizes(batch.column(0).to_pylist(), compressors)
             yield pa.RecordBatch.from_arrays([*map(pa.array, sizes.T), batch.column(1)], ["raw", "bad", "good", "label"])
 
-    seen = np.array(chosen[0].union(chosen[1]).mapInArrow(
-        measure, "raw bigint, bad bigint, good bigint, label int").collect(), np.int64)
+    seen = np.array(chosen.mapInArrow(measure, "raw bigint, bad bigint, good bigint, label int").collect(), np.int64)
     return QualityModel(model.dictionaries, tuple(_fit_curve(_features(seen[:, :3]), seen[:, 3]).tolist()))
 
 
@@ -148,7 +153,7 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier learnt from two thirds of the table ``labels``; the rest is held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return train_quality_model(docs.where(~held_out()).join(labels, "doc_id"))
+    return train_quality_model(docs, labels.where(~held_out()))
 
 
 def held_out() -> Column:

@@ -24,11 +24,15 @@ SAMPLED = 16
 LARGE = 1 / 64
 
 
-def _splitters(records: DataFrame, shards: int) -> np.ndarray:
-    """Ascending hash values between ranges, from a sample of bounded size."""
-    chance = (F.xxhash64("crc", "id", F.lit(11)) / F.lit(2.0 ** 64) + 0.5)
-    drawn = (records.select("code", (-F.log(chance + 1e-18) / F.col("size")).alias("turn"))
-             .orderBy("turn", "code").limit(shards * RANGES * SAMPLED).select("code").toPandas())
+def _splitters(records: DataFrame, total: int, shards: int) -> np.ndarray:
+    """Ascending hash values between ranges, from a sample of about the same number at every size.
+
+    A record is drawn with a chance in proportion to its size: when the first
+    event of a process that runs at that rate comes early enough.
+    """
+    chance = F.xxhash64("crc", "id", F.lit(11)) / F.lit(2.0 ** 64) + 0.5
+    event = -F.log(chance + 1e-18) / F.col("size")
+    drawn = records.where(event < shards * RANGES * SAMPLED / max(1, total)).select("code").toPandas()
     return np.unique(np.sort(drawn["code"].to_numpy(np.int64))[SAMPLED::SAMPLED])
 
 
@@ -64,7 +68,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("crc"), F.xxhash64(text).alias("code")))
     total = records.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    cuts = _splitters(records, shards)
+    cuts = _splitters(records, total, shards)
     limit = max(1, int(total / shards * LARGE))
 
     @F.pandas_udf("int")

@@ -19,10 +19,10 @@ import pyarrow as pa
 # A double white space may bind a space to what precedes it; there only safe cuts are made.
 DOUBLE_SPACE = re.compile(r"\s\s")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-# Pieces remembered per worker: about 120 MB. Beyond it the memory starts afresh.
+# Pieces of two generations are remembered per worker, so many in each: about 240 MB.
 REMEMBERED = 600_000
 # Pieces encoded in one call, as one text.
-TOGETHER = 512
+TOGETHER = 64
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -43,10 +43,11 @@ class Encoder:
         self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.width[i] = len(token)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ",."}
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _encode(self, pieces: list[str]) -> None:
         """Encode pieces that follow a space, many in one text, and divide the ids by their bytes."""
         groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
         texts = [" " + " ".join(g) for g in groups]
@@ -56,28 +57,49 @@ class Encoder:
             cuts = np.searchsorted(np.cumsum(self.width[ids]), ends, "left") + 1
             raw, start = ids.tobytes(), 0
             for piece, cut in zip(group, (4 * cuts).tolist(), strict=True):
-                self.later[piece] = raw[start:cut]
+                self.known[piece] = raw[start:cut]
                 start = cut
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember pieces: from the older generation, from the word before a comma or stop, or anew."""
+        known, older, marks = self.known, self.older, self.marks
+        words, marked = set(), []
+        for piece in pieces:
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece[-1] in marks and piece[-2:-1].isalpha():
+                word = piece[:-1]
+                marked.append(piece)
+                if word in older:
+                    known[word] = older[word]
+                elif word not in known:
+                    words.add(word)
+            else:
+                words.add(piece)
+        self._encode(list(words))
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + marks[piece[-1]]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        split = [(SAFE_CUT.split(t) if DOUBLE_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        # A piece that starts or ends in white space could merge with its neighbours in one text.
-        whole = [i for i, p in enumerate(split) if len(p) > 1 and (p[0] == "" or p[-1] == "")]
-        for i in whole:
-            split[i] = SAFE_CUT.split(texts[i])
-        if len(self.later) > REMEMBERED:
-            self.later = {}
-        known = self.later
-        new = {piece for pieces in split for piece in pieces[1:] if piece not in known}
-        odd = [p for p in new if p[-1].isspace()]
-        if odd:
-            for p, e in zip(odd, self.tokenizer.encode_batch_fast([" " + p for p in odd], add_special_tokens=False), strict=True):
-                known[p] = np.array(e.ids, "<u4").tobytes()
-            new.difference_update(odd)
-        self._learn(list(new))
+        split = []
+        for text in texts:
+            text = text or ""
+            # White space at the edges of a text could merge with a neighbour, so it stays attached.
+            plain = not DOUBLE_SPACE.search(text) and not text[:1].isspace() and not text[-1:].isspace()
+            split.append(text.split(" ") if plain else SAFE_CUT.split(text))
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known = self.known
+        used = set().union(*(pieces[1:] for pieces in split))
+        new = used.difference(known)
+        tails = {p[-1] for p in split if len(p) > 1 and p[-1][-1].isspace()} & new
+        for piece in tails:
+            known[piece] = np.array(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self._learn(new - tails)
+        at_hand = {piece: known[piece] for piece in used}.__getitem__  # small enough for the CPU's cache
         heads = self.tokenizer.encode_batch_fast([p[0] for p in split], add_special_tokens=False)
-        return [np.array(head.ids, "<u4").tobytes() + b"".join(map(known.__getitem__, pieces[1:]))
+        return [np.array(head.ids, "<u4").tobytes() + b"".join(map(at_hand, pieces[1:]))
                 for head, pieces in zip(heads, split, strict=True)]
 
 
@@ -94,7 +116,7 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[tuple[pa.Array, list[str | None]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Ids and texts of two-column batches, a few rows at a time to bound memory."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
