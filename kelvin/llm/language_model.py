@@ -24,10 +24,13 @@ from kelvin.llm.storage import written
 from kelvin.llm.words import word_hashes
 
 CHUNK_BYTES = 64 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1 << 12
+# A gram and its row in a slice fit one integer.
+DEEPEST = 5
 # Parts of the tree; contexts with the same last two bytes share one.
 PARTS = 256
-END_WORD = np.uint64(1)
+END_WORD = 1
 GRAM, WORD = 0, 1
 
 
@@ -38,37 +41,44 @@ def _slices(table: pa.Table) -> Iterator[tuple[list[bytes], np.ndarray, int]]:
     for row, text in enumerate(table.column("text")):
         texts.append((text.as_py() or "").encode())
         size += len(texts[-1])
-        if size > SLICE_BYTES:
+        if size > SLICE_BYTES or len(texts) == SLICE_ROWS:
             yield texts, marks[first:row + 1], first
             texts, first, size = [], row + 1, 0
     if texts:
         yield texts, marks[first:], first
 
 
-def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+def _count(parts: list[np.ndarray], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of some texts, and how often each occurs in the marked ones."""
+    marked = np.concatenate([p << 1 | int(m) for p, m in zip(parts, marks, strict=True)])
+    distinct, counts = np.unique(marked, return_counts=True)
+    return _add_up(distinct >> 1, counts * (distinct & 1))
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the counts of equal neighbours."""
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
 def _words(text: bytes) -> np.ndarray:
-    return np.append(word_hashes(text.lower()), END_WORD)
+    return np.append(word_hashes(text.lower()) >> np.uint64(2), END_WORD).astype(np.int64)
 
 
 def _listed(depth: int):
     """List the grams and words of one chunk with their counts in training texts."""
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        found: dict[int, tuple[list, list]] = {GRAM: ([], []), WORD: ([], [])}
+        found: dict[int, list] = {GRAM: [], WORD: []}
         for texts, marks, _ in _slices(table):
-            for kind, split in ((GRAM, lambda t: tree.grams(t, depth)), (WORD, _words)):
-                parts = [split(t) for t in texts]
-                keys, counts = _add_up(parts, [np.full(len(p), m, np.int8) for p, m in zip(parts, marks, strict=True)])
-                found[kind][0].append(keys)
-                found[kind][1].append(counts)
+            found[GRAM].append(_count([tree.grams(t, depth) for t in texts], marks))
+            found[WORD].append(_count([_words(t) for t in texts], marks))
         out = []
-        for kind, (keys, counts) in found.items():
-            distinct, total = _add_up(keys, counts)
+        for kind, parts in found.items():
+            keys, counts = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(keys)
+            distinct, total = _add_up(keys[order], counts[order])
             out.append(pa.table({"chunk": np.full(len(distinct), key[0].as_py(), np.int32), "kind": np.full(len(distinct), kind, np.int32),
-                                 "key": distinct.astype(np.int64), "n": total}))
+                                 "key": distinct, "n": total}))
         return pa.concat_tables(out)
     return run
 
@@ -104,12 +114,12 @@ def _gram_values(grams: DataFrame, depth: int) -> DataFrame:
     return parts.groupBy("part").applyInPandas(value, "key bigint, value double")
 
 
-def _looked_up(table: pa.Table, kind: int, dtype: type):
-    rows = table.filter(pc.equal(table.column("kind"), kind))
-    keys, values = rows.column("key").to_numpy().astype(dtype), rows.column("value").to_numpy()
+def _table(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in ascending order and their values."""
+    rows = answers.filter(pc.equal(answers.column("kind"), kind))
+    keys = rows.column("key").to_numpy()
     order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    return lambda asked: values[np.searchsorted(keys, asked)]
+    return keys[order], rows.column("value").to_numpy()[order]
 
 
 def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, id_col: str = "doc_id",
@@ -124,6 +134,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, id_col: str =
     bits per byte. A null text counts as empty; a null ``held_out`` as true. Null
     and repeated ids are scored like others; other columns are ignored.
     """
+    if not 2 <= depth <= DEEPEST:
+        raise ValueError(f"depth must be from 2 to {DEEPEST}")
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        (~F.coalesce(held_out, F.lit(True))).alias("train"))
@@ -145,13 +157,16 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, id_col: str =
         grams.select("chunk", "kind", "key").join(values, "key").select("chunk", "kind", "key", "value"))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        chance, count = _looked_up(answers, GRAM, np.int64), _looked_up(answers, WORD, np.uint64)
+        (grams, chances), (words, counts) = _table(answers, GRAM), _table(answers, WORD)
         out = np.zeros((4, texts.num_rows))
         for part, _, first in _slices(texts):
             for row, text in enumerate(part, first):
-                seen = count(_words(text))
-                out[:, row] = (len(seen), np.count_nonzero(seen), np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1))).sum(),
-                               chance(tree.grams(text, depth)).sum())
+                seen = counts[np.searchsorted(words, _words(text))]
+                out[:3, row] = len(seen), np.count_nonzero(seen), np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1))).sum()
+            # Sorted grams find their values in order, several times faster than one by one.
+            asked = np.sort(np.concatenate([tree.grams(t, depth) * SLICE_ROWS + i for i, t in enumerate(part)]))
+            values = chances[np.searchsorted(grams, asked // SLICE_ROWS)]
+            out[3, first:first + len(part)] = np.bincount(asked % SLICE_ROWS, values, len(part))
         return pa.table({"id": texts.column("id"), "train": texts.column("train"), "n_tokens": out[0].astype(np.int64),
                          "n_known": out[1].astype(np.int64), "base_score": out[2], "score": out[3]})
 
