@@ -16,22 +16,19 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
-
-from kelvin.functions.strings import split_tokens_py
-
-
-@udtf(returnType="pos int, word string, length int")
-class SplitWords:
-    """Table function: the ``_``-separated tokens of a string with their lengths."""
-
-    def eval(self, s: str | None, sep: str = "_"):
-        for i, word in enumerate(split_tokens_py(s, sep)):
-            yield i, word, len(word)
 
 
 def register_split_words(spark: SparkSession, name: str = "split_words") -> str:
-    spark.udtf.register(name, SplitWords)
+    """Register a table function of the ``_``-separated tokens of a string with their lengths.
+
+    Trailing empty tokens are dropped; an empty string is one empty token.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, sep STRING DEFAULT '_')
+        RETURNS TABLE(pos INT, word STRING, length INT)
+        RETURN SELECT pos, word, length(word) FROM (
+          SELECT split(s, concat('\\\\Q', sep, '\\\\E')) AS words) LATERAL VIEW posexplode(words) t AS pos, word
+        WHERE s = '' OR exists(slice(words, pos + 1, size(words)), w -> w <> '')""")
     return name
 
 
@@ -60,8 +57,8 @@ class MergeableAggregate:
 # Average as (sum, count) accumulator: add folds one value in, merge adds two
 # accumulators, result is sum / count.
 average = MergeableAggregate(
-    fields={"sum": (lambda v: v, "sum"), "count": (lambda v: F.lit(1).cast("bigint"), "sum")},
-    result=lambda acc: acc["sum"] / acc["count"],
+    fields={"sum": (lambda v: v, "sum"), "count": (lambda v: v.isNotNull().cast("bigint"), "sum")},
+    result=lambda acc: F.try_divide(acc["sum"], acc["count"]),
 )
 
 

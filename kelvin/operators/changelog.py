@@ -8,46 +8,49 @@ aggregate per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from kelvin.operators.rolling import scan_by
-from kelvin.operators.scan import BUCKET, before
 
-
-def running_sum_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_on: str,
-                      value: str = "temp", bucket_rows: int | None = None,
-                      major: Sequence[str] = ()) -> DataFrame:
+def running_sum_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temp") -> DataFrame:
     """Add running ``_cnt``/``_sum`` per key and the same before the row (``_pcnt``/``_psum``).
 
-    A bucket's carried sum is the local running sum at its last row, added up
-    over earlier buckets in order, so the sum before a bucket's first row is
-    bit-for-bit the sum reported on the previous row.
+    Each value is added to the sum in ``order``, as floating-point results depend
+    on it: the outcome is the same however rows are split. A key is therefore
+    read by one task, sorted on disk and passed through with two numbers of
+    state. Redelivered copies (identical rows) are collapsed.
     """
-    scan = scan_by(df, keys, order, bucket_on, bucket_rows, major=major)
-    last = F.struct(*[F.col(c) for c in order])
-    rows = (scan.rows
-            .withColumn("_lsum", F.sum(value).over(scan.frame()))
-            .withColumn("_lcnt", F.count(F.lit(1)).over(scan.frame()))
-            .withColumn("_lpsum", F.sum(value).over(scan.frame(end=-1))))
-    carried = scan.carry(
-        [F.max_by("_lsum", last).alias("_bs"), F.max("_lcnt").alias("_bc")],
-        lambda w: [F.sum("_bs").over(before(w)).alias("_s0"),
-                   F.coalesce(F.sum("_bc").over(before(w)), F.lit(0)).alias("_c0")],
-        source=rows)
-    rows = scan.attach(rows, carried)
+    keys = list(keys)
+    added = {"_cnt": LongType(), "_sum": DoubleType(), "_pcnt": LongType(), "_psum": DoubleType()}
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    rows = df.where(present).repartition(*keys).dropDuplicates().sortWithinPartitions(*keys, *order)
 
-    def plus(a: str, b: str) -> Column:
-        return (F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a))
-                .otherwise(F.col(a) + F.col(b)))
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, count, total = None, 0, 0.0
+        for batch in batches:
+            ids = list(zip(*(batch.column(k).to_pylist() for k in keys), strict=True))
+            starts = [i for i, key in enumerate(ids) if i == 0 or key != ids[i - 1]]
+            values = batch.column(value).to_numpy(zero_copy_only=False).astype(float)
+            sums, counts, earlier = np.empty(len(ids)), np.empty(len(ids), np.int64), np.empty(len(ids))
+            for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+                if ids[start] != last:
+                    last, count, total = ids[start], 0, 0.0
+                run = np.add.accumulate(np.concatenate(([total], values[start:end])))
+                earlier[start:end], sums[start:end] = run[:-1], run[1:]
+                counts[start:end] = np.arange(count + 1, count + 1 + end - start)
+                count, total = count + end - start, float(run[-1])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *map(pa.array, (counts, sums, counts - 1, earlier))], [*batch.schema.names, *added])
 
-    return (rows.withColumn("_cnt", F.col("_c0") + F.col("_lcnt"))
-            .withColumn("_sum", plus("_s0", "_lsum"))
-            .withColumn("_pcnt", F.col("_cnt") - 1)
-            .withColumn("_psum", plus("_s0", "_lpsum"))
-            .drop("_lsum", "_lcnt", "_lpsum", "_s0", "_c0", BUCKET))
+    schema = StructType([*df.schema.fields, *(StructField(n, t) for n, t in added.items())])
+    return rows.mapInArrow(fold, schema)
 
 
 def retractions(df: DataFrame, old: Column, new: Column, is_first: Column,

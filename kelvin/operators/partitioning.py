@@ -36,13 +36,14 @@ def gather(df: DataFrame, out: str = "partition") -> DataFrame:
     return distinct_messages(df).repartition(1).withColumn(out, F.spark_partition_id())
 
 
-def per_task(df: DataFrame, schema: str, process: Callable[[pd.DataFrame, int], pd.DataFrame],
+def per_task(df: DataFrame, schema: str, process: Callable[[pd.DataFrame, int, object], pd.DataFrame],
              setup: Callable[[int], object] | None = None,
              teardown: Callable[[int, object], None] | None = None) -> DataFrame:
-    """Run ``process(batch, task_index)`` over each partition's Arrow batches.
+    """Run ``process(batch, task_index, resource)`` over each partition's Arrow batches.
 
-    ``setup`` runs once per task before its first row and ``teardown`` once
-    after its last, also when the task fails.
+    ``setup`` runs once per task before its first row and returns the task's
+    resource; ``teardown`` gets it once after the last row, also when the task
+    fails.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -50,7 +51,7 @@ def per_task(df: DataFrame, schema: str, process: Callable[[pd.DataFrame, int],
         resource = setup(index) if setup else None
         try:
             for batch in batches:
-                yield process(batch, index)
+                yield process(batch, index, resource)
         finally:
             if teardown:
                 teardown(index, resource)

@@ -2,8 +2,8 @@
 
 A running count, a running maximum or "the previous reading" needs a key's
 rows in order. Partitioning by the key alone would put a hot key (a third of
-all rows, say) into one task. Instead the ordering column is cut into ranges
-("buckets") sized from the data, and rows are partitioned by (key, bucket):
+all rows, say) into one task. Instead the ordering column is cut at its
+quantiles into ranges ("buckets"), and rows are partitioned by (key, bucket):
 
 1. inside each (key, bucket) a window computes local running values;
 2. a per-(key, bucket) summary (one row per non-empty bucket, far smaller
@@ -13,8 +13,8 @@ all rows, say) into one task. Instead the ordering column is cut into ranges
    values.
 
 Only the rows are shuffled once, by (key, bucket); the summaries are small
-and the join back lands on the same partitioning. Every (key, bucket) group is
-bounded by the bucket size, whatever the key skew.
+and the join back lands on the same partitioning. A (key, bucket) group exceeds
+the bucket size only where rows share one ordering value.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ BUCKET_ROWS_CONF = "kelvin.scan.bucketRows"
 UNBOUNDED = Window.unboundedPreceding
 
 
-# At most this many keys are split into several buckets; the table of split
-# keys is broadcast, so its size is bounded by this number whatever the data.
-MAX_SPLIT_KEYS = 100_000
+# A key is cut into at most this many buckets. Beyond that many full buckets (8
+# billion rows of one key by default) they grow evenly with the key.
+MAX_PIECES = 4096
+# Cut points are looked up in two steps, among blocks and inside one.
+BLOCK = 64
 
 
 def bucket_rows_setting(df: DataFrame, bucket_rows: int | None = None) -> int:
@@ -45,18 +47,35 @@ def bucket_rows_setting(df: DataFrame, bucket_rows: int | None = None) -> int:
     return max(1, bucket_rows)
 
 
+def _cut_points(column: str, count: Column | str, rows: int) -> Column:
+    """Aggregate: ascending values that cut ``column`` into runs of about ``rows`` rows."""
+    steps = [i / MAX_PIECES for i in range(1, MAX_PIECES)]
+    quantiles = F.percentile_approx(column, steps, F.lit(10 * MAX_PIECES))
+    pieces = F.least(F.ceil(count / F.lit(rows)), F.lit(MAX_PIECES)).cast("int")
+    chosen = F.transform(F.sequence(F.lit(1), F.greatest(pieces - 1, F.lit(1))),
+                         lambda i: F.get(quantiles, (i * MAX_PIECES / pieces).cast("int") - 1))
+    return F.when(pieces > 1, F.array_distinct(chosen))
+
+
+def _bucket(cuts: Column, value: Column) -> Column:
+    """How many cut points lie below ``value``; equal values share a bucket."""
+    blocks = F.size(F.filter(F.transform(F.sequence(F.lit(BLOCK), F.greatest(F.size(cuts), F.lit(BLOCK)), F.lit(BLOCK)),
+                                         lambda i: F.get(cuts, i - 1)), lambda c: c < value))
+    inside = F.size(F.filter(F.slice(cuts, blocks * BLOCK + 1, BLOCK), lambda c: c < value))
+    return F.when(cuts.isNull(), F.lit(0)).otherwise(blocks * BLOCK + inside).cast("bigint")
+
+
 def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
                      bucket_rows: int | None = None) -> DataFrame:
     """Add ``BUCKET``: ranges of ``column`` for hot keys, a single bucket for the rest.
 
     Per-key counts (partially aggregated before their shuffle) find the keys
-    holding more than ``bucket_rows`` rows; each such key's range of
-    ``column`` is cut into pieces of about ``bucket_rows`` rows. At most the
-    :data:`MAX_SPLIT_KEYS` largest keys are split, so the broadcast table of
-    split keys is bounded whatever the data; a key beyond them holds fewer
-    rows than every split key, i.e. at most total / MAX_SPLIT_KEYS. Other keys
-    keep one bucket (one summary row). Rows with a null key or ``column`` get
-    a null bucket. Nothing is collected to the driver.
+    holding more than ``bucket_rows`` rows. Each such key is cut at quantiles of
+    ``column``, so bursts and far-off values leave buckets of about
+    ``bucket_rows`` rows; only rows with equal values can't be parted. Other keys
+    keep one bucket. The table of cut points is broadcast: it has at most one
+    entry for every ``bucket_rows`` rows of input. Rows with a null key or
+    ``column`` get a null bucket. Nothing is collected to the driver.
     """
     rows = bucket_rows_setting(df, bucket_rows)
     if not keys:
@@ -64,36 +83,24 @@ def with_key_buckets(df: DataFrame, keys: Sequence[str], column: str,
     present = F.col(column).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    stats = (df.where(present).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_kn"), F.min(column).alias("_klo"), F.max(column).alias("_khi")))
-    pieces = F.ceil(F.col("_kn") / F.lit(rows))
-    hot = (stats.where(F.col("_kn") > rows)
-           .orderBy(F.col("_kn").desc()).limit(MAX_SPLIT_KEYS)
-           .select(*keys, "_klo", F.greatest(F.lit(1), F.ceil((F.col("_khi") - F.col("_klo") + 1) / pieces))
-                   .cast("bigint").alias("_kw")))
-    joined = df.join(F.broadcast(hot), on=list(keys), how="left")
-    bucket = (F.when(~present, F.lit(None))
-              .when(F.col("_kw").isNull(), F.lit(0))
-              .otherwise(F.expr(f"(`{column}` - _klo) div _kw")).cast("bigint"))
-    return joined.withColumn(BUCKET, bucket).drop("_klo", "_kw").select(*df.columns, BUCKET)
+    hot = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_kn")).where(F.col("_kn") > rows)
+    cuts = (df.where(present).select(*keys, column).join(F.broadcast(hot), on=list(keys))
+            .groupBy(*keys, "_kn").agg(_cut_points(column, F.col("_kn"), rows).alias("_cuts")).drop("_kn"))
+    joined = df.join(F.broadcast(cuts), on=list(keys), how="left")
+    return joined.select(*df.columns, F.when(present, _bucket(F.col("_cuts"), F.col(column))).alias(BUCKET))
 
 
 def with_range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None) -> DataFrame:
     """Add ``BUCKET`` cutting ``column`` into ranges of about ``bucket_rows`` rows.
 
-    The range start and width come from one aggregate over the column (min,
-    max, count), evaluated as a scalar subquery inside the plan, so nothing
-    runs on the driver while the query is being built.
+    The cut points come from one aggregate over the column, evaluated as a
+    scalar subquery inside the plan, so nothing runs on the driver while the
+    query is being built.
     """
     rows = bucket_rows_setting(df, bucket_rows)
-    c = F.col(column)
-    pieces = F.greatest(F.lit(1), F.ceil(F.count(c) / F.lit(rows)))
-    width = F.greatest(F.lit(1), F.ceil((F.max(c) - F.min(c) + 1) / pieces)).cast("bigint")
-    stats = df.agg(F.struct(F.coalesce(F.min(c), F.lit(0)).cast("bigint").alias("lo"),
-                            F.coalesce(width, F.lit(1)).alias("width")).alias("s")).scalar()
-    return (df.withColumn("_rlo", stats.getField("lo")).withColumn("_rw", stats.getField("width"))
-            .withColumn(BUCKET, F.expr(f"(`{column}` - _rlo) div _rw"))
-            .drop("_rlo", "_rw"))
+    cuts = df.agg(_cut_points(column, F.count(column), rows).alias("cuts")).scalar()
+    return (df.withColumn("_cuts", cuts)
+            .withColumn(BUCKET, F.when(F.col(column).isNotNull(), _bucket(F.col("_cuts"), F.col(column)))).drop("_cuts"))
 
 
 class KeyedScan:

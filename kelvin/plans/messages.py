@@ -159,10 +159,9 @@ def csv_sensor_count_avg(spark: SparkSession, root: str) -> DataFrame:
     """
     good, _ = csv_table(spark, root)
     good.createOrReplaceTempView("sensor_csv")
-    rows = running_sum_count(good, ["id"], ["topic_part", "offset"], "offset", value="temperature",
-                             major=["topic_part"])
+    rows = running_sum_count(good, ["id"], ["topic_part", "offset"], value="temperature")
     new = F.struct(F.col("_cnt").alias("cnt"), (F.col("_sum") / F.col("_cnt")).alias("avg_temp"))
-    old = F.struct(F.col("_pcnt").alias("cnt"), (F.col("_psum") / F.col("_pcnt")).alias("avg_temp"))
+    old = F.struct(F.col("_pcnt").alias("cnt"), F.try_divide("_psum", "_pcnt").alias("avg_temp"))
     out = retractions(rows, old, new, F.col("_cnt") == 1, F.lit(True))
     return out.select("topic_part", "offset", "is_add", "id", "_msg.cnt", "_msg.avg_temp")
 

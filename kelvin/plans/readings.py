@@ -6,8 +6,11 @@ A reading is identified by ``seq``; redelivered copies count once.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvin.functions.strings import register_string_hash, split_keep_leading
@@ -239,6 +242,62 @@ def processing_timer(spark: SparkSession, root: str, delay_seconds: int = 5) ->
                     .alias("timer_at")))
 
 
+def processing_timer_rows(spark: SparkSession, root: str, delay_ms: int = 5000) -> DataFrame:
+    """Readings with their id length, and the firings of the timers they set ``delay_ms`` after arrival.
+
+    Timers set for the same sensor and time are one; later readings neither move
+    nor cancel a timer.
+    """
+    rows = (_distinct(spark, root, "seq", "id", "arrived_at").where(F.col("id").isNotNull())
+            .select("seq", "id", F.unix_millis("arrived_at").alias("at_ms")))
+    elements = rows.select("seq", F.lit("element").alias("kind"), "id", F.length("id").alias("length"),
+                           F.lit(None).cast("bigint").alias("timer_ms"))
+    timers = (rows.groupBy("id", (F.col("at_ms") + delay_ms).alias("timer_ms")).agg(F.min("seq").alias("seq"))
+              .select("seq", F.lit("timer").alias("kind"), "id", F.lit(None).cast("int").alias("length"), "timer_ms"))
+    return elements.union(timers)
+
+
+PROCESSING_TIMER_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, epoch_us(arrived_at) // 1000 AS at_ms FROM sensor_readings WHERE id IS NOT NULL)
+SELECT seq, 'element' AS kind, id, CAST(length(id) AS INTEGER) AS length, CAST(NULL AS BIGINT) AS timer_ms FROM r
+UNION ALL
+SELECT min(seq), 'timer', id, NULL, at_ms + 5000 FROM r GROUP BY id, at_ms
+"""
+
+
+def temp_outliers(spark: SparkSession, root: str, reach: float = 1.5) -> DataFrame:
+    """Readings beyond ``reach`` quartile distances from the middle half of their sensor's readings.
+
+    Quartiles come from counts per sensor and distinct temperature, so a sensor
+    with most of the readings adds a few thousand rows, not all of its own.
+    """
+    rows = clean_readings(_distinct(spark, root))
+    upto = Window.partitionBy("id").orderBy("temp")
+    counts = (rows.groupBy("id", "temp").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("upto", F.sum("n").over(upto))
+              .withColumn("total", F.sum("n").over(Window.partitionBy("id"))))
+
+    def quartile(i: int) -> Column:
+        return F.min(F.when(4 * F.col("upto") >= i * F.col("total"), F.col("temp")))
+
+    limits = counts.groupBy("id").agg(quartile(1).alias("q1"), quartile(3).alias("q3")).select(
+        "id", (F.col("q1") - reach * (F.col("q3") - F.col("q1"))).alias("lower"),
+        (F.col("q3") + reach * (F.col("q3") - F.col("q1"))).alias("upper"))
+    return rows.join(limits, "id").where((F.col("temp") < F.col("lower")) | (F.col("temp") > F.col("upper"))).select(
+        "seq", "id", F.col("ts").alias("timestamp"), F.col("temp").alias("temperature"), "lower", "upper")
+
+
+TEMP_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY temp) AS nth, count(*) OVER (PARTITION BY id) AS n
+  FROM {CLEAN_READINGS}),
+q AS (
+  SELECT id, min(temp) FILTER (nth >= n / 4.0) AS q1, min(temp) FILTER (nth >= 3 * n / 4.0) AS q3 FROM s GROUP BY id)
+SELECT seq, id, ts AS timestamp, temp AS temperature, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM s JOIN q USING (id) WHERE temp < q1 - 1.5 * (q3 - q1) OR temp > q3 + 1.5 * (q3 - q1)
+"""
+
+
 def partition_by_key(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     """Readings hash-partitioned by sensor id, each with its partition index."""
     n = n or spark.sparkContext.defaultParallelism
@@ -256,17 +315,29 @@ def partition_global(spark: SparkSession, root: str) -> DataFrame:
     return partitioning.gather(readings(spark, root))
 
 
-def rich_map(spark: SparkSession, root: str) -> DataFrame:
+def open_task(index: int) -> dict[str, int]:
+    """What a task keeps while it tags readings: the number handled so far."""
+    return {"rows": 0}
+
+
+def close_task(index: int, handled: dict[str, int]) -> None:
+    """Log what a finished or failed task has handled."""
+    logging.getLogger(__name__).info("task %d tagged %d readings", index, handled["rows"])
+
+
+def rich_map(spark: SparkSession, root: str, setup: Callable[[int], dict[str, int]] = open_task,
+             teardown: Callable[[int, dict[str, int]], None] = close_task) -> DataFrame:
     """Each reading tagged with the index of the task that handled it.
 
-    Setup and teardown run once per task around its batches.
+    ``setup`` runs once per task before its readings, ``teardown`` once after them.
     """
     df = _distinct(spark, root, "seq", "id").where(F.col("id").isNotNull())
 
-    def tag(batch: pd.DataFrame, index: int) -> pd.DataFrame:
+    def tag(batch: pd.DataFrame, index: int, handled: dict[str, int]) -> pd.DataFrame:
+        handled["rows"] += len(batch)
         return batch.assign(subtask=index)[["seq", "id", "subtask"]]
 
-    return partitioning.per_task(df, "seq bigint, id string, subtask int", tag)
+    return partitioning.per_task(df, "seq bigint, id string, subtask int", tag, setup, teardown)
 
 
 # The id's UTF-16 code units (surrogate pairs above U+FFFF), folded as

@@ -139,11 +139,11 @@ def rising_alert(spark: SparkSession, root: str, interval: int = RISE_INTERVAL)
 
 def retract_stream(spark: SparkSession, root: str) -> DataFrame:
     """Changelog of each sensor's running mean: add, or retract-then-add when it changes."""
-    rows = running_sum_count(_clean(spark, root), ["id"], ["seq"], "seq")
+    rows = running_sum_count(_clean(spark, root), ["id"], ["seq"])
     avg = F.col("_sum") / F.col("_cnt")
-    prev = F.col("_psum") / F.col("_pcnt")
+    prev = F.try_divide("_psum", "_pcnt")
     out = retractions(rows, F.struct(prev.alias("avgTemp")), F.struct(avg.alias("avgTemp")),
-                      F.col("_cnt") == 1, avg != prev)
+                      F.col("_cnt") == 1, ~avg.eqNullSafe(prev))
     return out.select("seq", "is_add", "id", "_msg.avgTemp")
 
 

@@ -61,6 +61,26 @@ FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word ASC LIMIT 20
 """
 
 
+def file_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every word per file: its count there times the log of how rare it is among files."""
+    lines = text_lines(spark, root, "file", "value")
+    counts = (lines.select("file", F.explode(split_keep_leading("value", " ")).alias("word"))
+              .groupBy("file", "word").agg(F.count(F.lit(1)).alias("n")))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file").alias("total")).scalar()
+    return counts.join(files, "word").select(
+        "file", "word", "n", "files", (F.col("n") * F.log(total / F.col("files"))).alias("weight"))
+
+
+WORD_WEIGHTS_SQL = f"""
+WITH c AS (
+  SELECT file, word, count(*) AS n
+  FROM (SELECT file, unnest({split_tokens('value', ' ')}) AS word FROM text_lines) GROUP BY ALL)
+SELECT file, word, n, files, n * ln((SELECT count(DISTINCT file) FROM text_lines) / files) AS weight
+FROM c JOIN (SELECT word, count(*) AS files FROM c GROUP BY word) USING (word)
+"""
+
+
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Per token in arrival order (line, then position): the word's running count.
 

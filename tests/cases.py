@@ -6,6 +6,9 @@ ORACLE_CASES = [
     (messages.partition_running_count, messages.PARTITION_RUNNING_COUNT_SQL),
     (windows.event_timer, windows.EVENT_TIMERS_SQL),
     (readings.append_stream, readings.ONE_SENSOR_SQL),
+    (words.file_word_weights, words.WORD_WEIGHTS_SQL),
+    (readings.processing_timer_rows, readings.PROCESSING_TIMER_ROWS_SQL),
+    (readings.temp_outliers, readings.TEMP_OUTLIERS_SQL),
     (words.word_top_k, words.TOP_WORDS_SQL),
     (windows.sliding_window_avg, windows.SLIDING_AVERAGES_SQL),
     (messages.topic_hourly_stats, messages.HOURLY_TOPIC_STATS_SQL),

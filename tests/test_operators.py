@@ -145,10 +145,10 @@ def test_routing_threshold(spark):
 
 
 def test_average_changelog(sample, buckets):
-    rows = running_sum_count(sample, ["id"], ["seq"], "seq")
+    rows = running_sum_count(sample, ["id"], ["seq"])
     avg = F.col("_sum") / F.col("_cnt")
-    prev = F.col("_psum") / F.col("_pcnt")
+    prev = F.try_divide("_psum", "_pcnt")
     out = retractions(rows, F.struct(prev.alias("a")), F.struct(avg.alias("a")), F.col("_cnt") == 1,
-                      avg != prev).collect()
+                      ~avg.eqNullSafe(prev)).collect()
     assert len(out) == 11
     assert sum(1 for r in out if not r.is_add) == 3
