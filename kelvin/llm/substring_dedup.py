@@ -12,6 +12,7 @@ brings equal strings together.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,11 +63,33 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     cover = [*range(0, right[0] - left[0] - 64, 64), int(right[0] - left[0]) - 64]
     around[inside] = sum((mix(wide[left[inside] + c] + np.uint64(i)) for i, c in enumerate(cover)), np.uint64(0))
     for i in np.flatnonzero(~inside):
-        part = text[max(0, left[i]):right[i]]
-        around[i] = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest())
+        before = min(int(at[i]), length - GRAM)
+        part = text[at[i] - before:right[i]]
+        around[i] = int.from_bytes(hashlib.blake2b(part, digest_size=8, salt=before.to_bytes(8)).digest())
     return grams[at], around, at
 
 
+def comparable(pieces: list[tuple[object, int, bytes, int]], length: int) -> list[tuple[object, int, bytes]]:
+    """Pieces that could share a string through their anchor, which lies at the given place.
+
+    Such a string reaches at least half of its other bytes to one side of the
+    anchor, and these must be the same in another piece.
+    """
+    half = (length - GRAM) // 2
+    sides = [(p[max(0, at - half):at], p[at + GRAM:at + GRAM + half]) for *_, p, at in pieces]
+    counts = [Counter(side) for side in zip(*sides, strict=True)]
+    alike = [piece[:3] for piece, (before, after) in zip(pieces, sides, strict=True)
+             if len(before) == half and counts[0][before] > 1 or len(after) == half and counts[1][after] > 1]
+    joined: list[tuple[object, int, bytes]] = []
+    for doc, start, piece in sorted(alike):  # pieces of one text may overlap
+        if joined and joined[-1][0] == doc and start <= joined[-1][1] + len(joined[-1][2]):
+            _, first, before = joined.pop()
+            joined.append((doc, first, before + piece[first + len(before) - start:]))
+        else:
+            joined.append((doc, start, piece))
+    return joined
+
+
 def repeated_parts(pieces: list[tuple[object, int, bytes]], length: int) -> list[tuple[object, int, int]]:
     """Parts of pieces of text (id, start, bytes) covered by strings that occur in an earlier piece."""
     text = b"\xff".join(p[2] for p in pieces)  # a byte that no text holds
@@ -143,17 +166,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 starts = [max(0, p["at"] - reach) for p in places]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p["key"] for p in places], pa.int64()), pa.repeat(i, len(places)), pa.array(starts, pa.int32()),
-                     pa.array([raw[s:p["at"] + length] for s, p in zip(starts, places, strict=True)], pa.binary())],
-                    ["key", "id", "start", "piece"])
+                     pa.array([raw[s:p["at"] + length] for s, p in zip(starts, places, strict=True)], pa.binary()),
+                     pa.array([p["at"] - s for s, p in zip(starts, places, strict=True)], pa.int32())],
+                    ["key", "id", "start", "piece", "anchor"])
 
     pieces = texts.join(wanted, F.col("id") == F.col("of")).select("id", "text", "places").mapInArrow(
-        fetch, f"key bigint, id {kind}, start int, piece binary")
+        fetch, f"key bigint, id {kind}, start int, piece binary, anchor int")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, group = None, []
 
         def found() -> pa.RecordBatch:
-            parts = repeated_parts(group, length) if len(group) > 1 else []
+            alike = comparable(group, length) if len(group) > 1 else []
+            parts = repeated_parts(alike, length) if alike else []
             columns = list(zip(*parts, strict=True)) or [[], [], []]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (id_type, pa.int32(), pa.int32()), strict=True)], ["id", "start", "end"])
