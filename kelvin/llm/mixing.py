@@ -52,12 +52,12 @@ def memberships(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataF
     """
     weights = word_weights(docs, labels, domains)
     each = range(len(domains))
-    words = docs.select("id", F.size(_words("text")).alias("tokens"), F.explode(_words("text")).alias("word"))
-    sums = words.join(F.broadcast(weights), "word", "left").groupBy("id", "tokens").agg(
-        F.count(F.lit(1)).alias("words"), *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"w{i}") for i in each))
-    scores = [F.col(f"w{i}") / F.sqrt("words") for i in each]
+    words = docs.select("id", F.explode(_words("text")).alias("word"))
+    sums = words.join(F.broadcast(weights), "word", "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias("tokens"), *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"w{i}") for i in each))
+    scores = [F.col(f"w{i}") / F.sqrt("tokens") for i in each]
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    chances = sums.select("id", F.col("words").alias("tokens"), *(F.exp(s - best).alias(f"e{i}") for i, s in enumerate(scores)))
+    chances = sums.select("id", "tokens", *(F.exp(s - best).alias(f"e{i}") for i, s in enumerate(scores)))
     total = sum((F.col(f"e{i}") for i in each), F.lit(0.0))
     return chances.select("id", "tokens", *((F.col(f"e{i}") / total).alias(f"p{i}") for i in each))
 
@@ -97,7 +97,7 @@ def mixture(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], mo
     ``memberships`` (domain to probability), ``rate`` (0 to ``most``) and
     ``copies``: the rate rounded up or down by a hash of the id, so that it is
     right on average and the same in every run. A null text counts as one empty
-    token. Rows that repeat an id and text length are decided as one. Labels
+    token. Rows that repeat an id are decided as one. Labels
     with a null or other domain are ignored, as are other columns.
     """
     domains, wanted = list(targets), sum(targets.values())
