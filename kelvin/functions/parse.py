@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.functions.strings import split_all, split_keep_leading
-
-# Event time: optional sign and ASCII digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Temperature: optional sign, decimal digits with optional point and exponent,
 # or NaN / Infinity; characters up to U+0020 around it are allowed.
 PAD = r"[\x00-\x20]*"
@@ -27,35 +23,6 @@ def _number(text: Column) -> Column:
     return trimmed.try_cast("double")
 
 
-def parse_fields(value: Column | str = "value", *, exact_fields: bool = False,
-                 finite_only: bool = False) -> Column:
-    """Parse a message into ``struct(id, timestamp, temperature, valid)``.
-
-    ``exact_fields`` selects the CSV-table rule (exactly three fields);
-    otherwise at least three fields are needed and extra ones are ignored.
-    ``finite_only`` rejects NaN and infinite temperatures. ``valid`` is false
-    for null messages and for every line that breaks the rule; the typed
-    fields are null then.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    fields = split_all(v, ",") if exact_fields else split_keep_leading(v, ",")
-    n = F.size(fields)
-    enough = (n == 3) if exact_fields else (n >= 3)
-    f1 = F.get(fields, 0)
-    f2 = F.get(fields, 1)
-    f3 = F.get(fields, 2)
-    ts = F.when(f2.rlike(INTEGER_TEXT), f2.try_cast("bigint"))
-    pattern = "^" + (FINITE_TEXT if finite_only else NUMBER_TEXT) + "$"
-    temp = F.when(f3.rlike(pattern), _number(f3))
-    ok = v.isNotNull() & F.coalesce(enough, F.lit(False)) & ts.isNotNull() & temp.isNotNull()
-    return F.struct(
-        F.when(ok, f1).alias("id"),
-        F.when(ok, ts).alias("timestamp"),
-        F.when(ok, temp).alias("temperature"),
-        ok.alias("valid"),
-    )
-
-
 def message_pattern(exact_fields: bool, finite_only: bool) -> str:
     """One anchored pattern that validates a message and captures its fields.
 
@@ -73,19 +40,23 @@ def with_parsed(df: DataFrame, *, exact_fields: bool = False, finite_only: bool
                 value: str = "value") -> DataFrame:
     """Add ``_id, _timestamp, _temperature, _valid`` to ``df``.
 
-    One pattern test decides validity (besides the 64-bit range of the
-    time); fields are extracted from the same pattern.
+    One pattern test decides validity, besides the 64-bit range of the time and,
+    with ``finite_only``, of the temperature (``1e999`` is infinite); fields
+    are extracted from the same pattern.
     """
     pattern = message_pattern(exact_fields, finite_only)
     v = F.col(value)
     ts = F.regexp_extract(v, pattern, 2).try_cast("bigint")
+    temp = _number(F.regexp_extract(v, pattern, 3))
+    fits = F.abs(F.col("_number")) < float("inf") if finite_only else F.lit(True)
     matched = v.rlike(pattern)
     return (df.withColumn("_m", F.coalesce(matched, F.lit(False)))
             .withColumn("_timestamp", F.when(F.col("_m"), ts))
-            .withColumn("_valid", F.col("_m") & F.col("_timestamp").isNotNull())
+            .withColumn("_number", F.when(F.col("_m"), temp))
+            .withColumn("_valid", F.col("_m") & F.col("_timestamp").isNotNull() & F.coalesce(fits, F.lit(False)))
             .withColumn("_id", F.when(F.col("_valid"), F.regexp_extract(v, pattern, 1)))
-            .withColumn("_temperature", F.when(F.col("_valid"), _number(F.regexp_extract(v, pattern, 3))))
-            .drop("_m"))
+            .withColumn("_temperature", F.when(F.col("_valid"), F.col("_number")))
+            .drop("_m", "_number"))
 
 
 def split_messages(df: DataFrame, *, exact_fields: bool = False, finite_only: bool = False,

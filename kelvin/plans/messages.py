@@ -28,7 +28,7 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 def map_line_length(spark: SparkSession, root: str) -> DataFrame:
     """Length in code points of every message (null for a null message)."""
-    return _messages(spark, root).select("topic_part", "offset", F.length("value").alias("length"))
+    return distinct_messages(lines(spark, root).select("topic_part", "offset", F.length("value").alias("length")))
 
 
 LINE_LENGTH_SQL = """

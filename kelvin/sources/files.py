@@ -24,15 +24,14 @@ def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
-                   schema: str = READING_CSV_SCHEMA, strict: bool = True) -> DataFrame:
+                   schema: str = READING_CSV_SCHEMA) -> DataFrame:
     """A headerless CSV folder with a declared schema, optionally registered as view ``name``.
 
-    ``strict`` fails the job on a line that does not fit the schema, as a
-    typed table source does; otherwise such lines are dropped (use
-    :func:`csv_lines_with_rejects` to keep them apart instead).
+    A line that does not fit the schema fails the job; use
+    :func:`csv_lines_with_rejects` to set such lines apart.
     """
     df = (spark.read.schema(schema).option("header", "false")
-          .option("mode", "FAILFAST" if strict else "DROPMALFORMED").csv(path))
+          .option("mode", "FAILFAST").csv(path))
     if name:
         df.createOrReplaceTempView(name)
     return df

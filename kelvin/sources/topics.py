@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.sources.files import READING_CSV_SCHEMA
+from kelvin.functions.parse import split_messages
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
@@ -20,7 +20,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
                       F.col("value").cast("string").alias("value"))
 
 
-def topic_as_csv_table(messages: DataFrame, schema: str = READING_CSV_SCHEMA) -> DataFrame:
-    """Read each message value as one CSV record with a declared schema."""
-    return messages.select("topic_part", "offset", F.from_csv("value", schema).alias("r")).select(
-        "topic_part", "offset", "r.*")
+def topic_as_csv_table(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read each message value as one ``id,timestamp,temp`` record: (typed rows, rejected messages)."""
+    good, bad = split_messages(messages.select("topic_part", "offset", "value"), exact_fields=True)
+    return good.withColumnRenamed("temperature", "temp"), bad

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from kelvin.functions.parse import parse_fields
+from kelvin.functions.parse import with_parsed
 from kelvin.functions.strings import (number_text, register_string_hash, split_keep_leading,
                                       split_tokens_py, string_hash_py)
 
@@ -42,6 +42,8 @@ def test_split_of_null_is_null(spark):
     ("a,99999999999999999999,1.0", False, False, None),
     ("a,1,NaN", False, False, ("a", 1, float("nan"))),
     ("a,1,NaN", False, True, None),
+    ("a,1,1e999", False, True, None),
+    ("a,1,1e999", False, False, ("a", 1, float("inf"))),
     ("a,1,", False, False, None),
     ("a;1;2.0", False, False, None),
     ("﻿sensor_1,5,2.5", False, False, ("﻿sensor_1", 5, 2.5)),
@@ -51,17 +53,16 @@ def test_split_of_null_is_null(spark):
 ])
 def test_parse_rules(spark, line, exact, finite, expected):
     # Made-up messages covering the malformed shapes a topic can carry.
-    row = (spark.createDataFrame([(line,)], "value string")
-           .select(parse_fields("value", exact_fields=exact, finite_only=finite).alias("p")).first().p)
+    row = with_parsed(spark.createDataFrame([(line,)], "value string"), exact_fields=exact, finite_only=finite).first()
     if expected is None:
-        assert not row.valid
+        assert not row._valid
     else:
-        assert row.valid
-        assert (row.id, row.timestamp) == expected[:2]
+        assert row._valid
+        assert (row._id, row._timestamp) == expected[:2]
         if math.isnan(expected[2]):
-            assert math.isnan(row.temperature)
+            assert math.isnan(row._temperature)
         else:
-            assert row.temperature == expected[2]
+            assert row._temperature == expected[2]
 
 
 @pytest.mark.parametrize("text,factor,expected", [

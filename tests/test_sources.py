@@ -42,7 +42,6 @@ def test_csv_table_fails_or_sets_aside_bad_lines(spark, scratch):
     good, bad = csv_lines_with_rejects(spark, folder)
     assert sorted(tuple(r) for r in good.collect()) == [("sensor_1", 5, 1.5), ("sensor_2", 6, 2.5)]
     assert sorted(r.value for r in bad.collect()) == ["bad line", "sensor_3,x,1.0", "sensor_4,7,1.0,9"]
-    assert read_csv_table(spark, folder, strict=False).where(F.col("id") == "sensor_1").count() == 1
 
 
 def test_text_lines_as_a_stream(spark, scratch):
@@ -62,8 +61,9 @@ def test_text_lines_as_a_stream(spark, scratch):
 
 def test_topic_messages_as_typed_csv_table(spark):
     from kelvin.sources.topics import topic_as_csv_table
-    # Made-up topic messages: one reading per value.
-    msgs = spark.createDataFrame([(0, 0, "sensor_1,1547718199,35.8"), (0, 1, "sensor_6,1547718201,15.4")],
-                                 "topic_part int, offset bigint, value string")
-    got = sorted(tuple(r) for r in topic_as_csv_table(msgs).collect())
-    assert got == [(0, 0, "sensor_1", 1547718199, 35.8), (0, 1, "sensor_6", 1547718201, 15.4)]
+    # Topic messages made up for this test.
+    values = ["sensor_3,1770000000,21.5", "sensor_8,1770000004,-3", "bad line", "sensor_3,1770000005,20.0,extra"]
+    msgs = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "topic_part int, offset bigint, value string")
+    rows, rejects = topic_as_csv_table(msgs)
+    assert sorted(map(tuple, rows.collect())) == [(0, 0, "sensor_3", 1770000000, 21.5), (0, 1, "sensor_8", 1770000004, -3.0)]
+    assert sorted(r.value for r in rejects.collect()) == sorted(values[2:])
