@@ -9,8 +9,8 @@ those that are surely too different, and the rest is confirmed on the full sets.
 
 Texts with equal sets are one node from the start. Within a band's bucket, nodes
 are compared with a few pivots first. Buckets that are connected by then
-need no more comparisons; in the others every pair of unconnected nodes is
-compared, so no link between components is lost.
+need no more comparisons; in the others all unconnected nodes are compared, block
+by block, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 LONGEST = 4.0  # exponential values above e^4 share the lowest step
 PIVOTS = 3
+CROWD_BLOCK = 1024
 # Pairs are ruled out where the data are e^16 times likelier under a similarity below the threshold.
 SURELY = 16.0
 
@@ -141,6 +142,44 @@ def _likely_test(similarity: float) -> Column:
     return likely("sketch_a", "sketch_b", "size_a", "size_b")
 
 
+def _compare_all(unsettled: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between unconnected nodes of the same buckets, without listing pairs.
+
+    ``unsettled`` has ``bucket``, its ``pivot``, ``node`` and ``component``. Buckets
+    that overlap form one crowd. A crowd is cut into blocks, and each task
+    compares the full sets of two blocks.
+    """
+    per_mille = round(similarity * 1000)
+    kind = unsettled.schema["node"].dataType.simpleString()
+    crowds = connected_components(unsettled.select(F.col("pivot").alias("a"), F.col("node").alias("b"))).select(
+        "node", F.col("component").alias("crowd"))
+    blocks = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / CROWD_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    rows = (unsettled.select("node", "component").distinct().join(crowds, "node").join(blocks, "crowd")
+            .select("crowd", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("crowd", "node", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        parts, own, nodes = rows["component"].to_numpy(), rows["own"].to_numpy(), rows["node"].to_numpy()
+        held = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        sizes, values = np.array(list(map(len, held))), np.concatenate(held)
+        starts = np.cumsum(sizes) - sizes
+        names, counts = np.unique(parts, return_counts=True)
+        across = rows["low"].iloc[0] != rows["high"].iloc[0]
+        found = []
+        for i in np.flatnonzero(parts != names[counts.argmax()]):  # the rest are one component
+            place = np.minimum(np.searchsorted(held[i], values), sizes[i] - 1)
+            both = np.add.reduceat((held[i][place] == values).astype(np.int64), starts)
+            linked = (parts != parts[i]) & (1000 * both >= per_mille * (sizes + sizes[i] - both))
+            if across:
+                linked &= own != own[i]
+            at = np.flatnonzero(linked)
+            found += [(nodes[i], nodes[j]) for j in at[np.unique(parts[at], return_index=True)[1]]]  # one per component
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return rows.join(sets, "node").groupBy("crowd", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def _sided(table: DataFrame, side: str, **columns: str) -> DataFrame:
     return table.select(F.col("node").alias(side), *(F.col(c).alias(f"{n}_{side}") for n, c in columns.items()))
 
@@ -188,25 +227,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = members.select("bucket", "node", F.col("node").alias("component"))
     for turn in range(PIVOTS + 1):
         spread = parts.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn)) if turn else F.col("node")).alias("pivot"),
         ).where("low <> high")
         if turn < PIVOTS:
             pairs = parts.join(spread, "bucket").where("component <> pivot.component").select(
                 F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+            new = links(pairs.distinct())
         else:
-            # A pair that shares several buckets is compared for the first of them only.
-            left = parts.join(spread.select("bucket"), "bucket")
-            shared_by = left.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))  # at most BANDS
-            left = left.join(shared_by, "node").join(known.select("node", "size"), "node")
-            one, other = (left.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "buckets", "size")))
-                          for side in "ab")
-            pairs = one.join(other, "bucket").where(
-                (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
-                & (F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size") - 1e-6)
-                & (F.element_at(F.array_intersect("a_buckets", "b_buckets"), 1) == F.col("bucket")),
-            ).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-        new = links(pairs.distinct())
+            # A pivot has settled buckets of two.
+            left = parts.join(spread.where("n > 2").select("bucket", F.col("pivot.node").alias("pivot")), "bucket")
+            new = _compare_all(left, sets, similarity)
         found = materialized(new if found is None else found.union(new))
         components = connected_components(found)
         parts = members.join(components, "node", "left").select(
