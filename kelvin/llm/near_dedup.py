@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = members.select("node").distinct()
     sets = materialized(texts.join(candidates, F.col("id") == F.col("node"), "left_semi").mapInArrow(
         _full_sets(words), f"node {kind}, shingles binary"))
-    known = nodes.join(candidates, "node", "left_semi")
+    known = materialized(nodes.join(candidates, "node", "left_semi").select("node", "size", "sketch"))
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = (pairs.join(_sided(known, "a", sketch="sketch", size="size"), "a")
