@@ -92,13 +92,32 @@ def test_mixture_reaches_its_targets(spark):
     targets = {"p": 0.3, "q": 0.4, "r": 0.3}
     drawn = mixture(docs, labels, targets).collect()
     assert {r.doc_id for r in drawn} == {*range(900), 2000, 2001, None}
-    assert all(0 <= r.rate <= 1 and r.copies in (0, 1) and abs(sum(r.memberships.values()) - 1) < 1e-9 for r in drawn)
+    assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 and abs(sum(r.memberships.values()) - 1) < 1e-9 for r in drawn)
     expected = {d: sum(r.tokens * r.rate * r.memberships[d] for r in drawn) for d in targets}
     for d, share in targets.items():
         assert abs(expected[d] / sum(expected.values()) - share) < 0.01
     kept = draw_mixture(docs, labels, targets)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in drawn if r.copies}
+    rows_of = Counter(r.doc_id for r in docs.select("doc_id").collect())
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({r.doc_id: r.copies * rows_of[r.doc_id] for r in drawn if r.copies})
+
+
+def test_scarce_domains_repeat_and_absent_ones_are_left_out(spark):
+    rng = random.Random(10)
+    words = {d: [sentence(rng, 1) + d for _ in range(30)] for d in "pqr"}
+    kinds = ["r" if i % 100 == 0 else "pq"[i % 2] for i in range(600)]
+    docs = frame(spark, [(i, " ".join(rng.choices(words[d], k=rng.randint(30, 60)))) for i, d in enumerate(kinds)])
+    labels = spark.createDataFrame([(i, kinds[i]) for i in range(150)], "doc_id long, domain string")
+    for targets, there in (({"p": 0.4, "q": 0.4, "r": 0.2}, "pqr"), ({"p": 0.6, "q": 0.2, "z": 0.2}, "pq")):
+        drawn = mixture(docs, labels, targets).collect()
+        expected = {d: sum(r.tokens * r.rate * r.memberships[d] for r in drawn) for d in targets}
+        tokens = sum(r.tokens for r in drawn)
+        for d, share in targets.items():
+            goal = share / sum(targets[t] for t in there) if d in there else 0
+            assert abs(expected[d] / tokens - goal) < 0.001
+        assert sum(r.tokens for r in drawn if r.copies) > 0.6 * tokens
+        if "r" in there:
+            assert all(r.copies > 3 for r in drawn if kinds[r.doc_id] == "r")
 
 
 def test_empty_tables(spark):
