@@ -30,6 +30,13 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[i:i + BLOCK] for i in range(0, len(text), BLOCK)] or [b""]
 
 
+def _spread(blocks: list[bytes], count: int) -> list[bytes]:
+    """At most ``count`` blocks at even distances, from the first to the last."""
+    if len(blocks) <= count:
+        return blocks
+    return [blocks[i * (len(blocks) - 1) // max(count - 1, 1)] for i in range(count)]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Dictionaries of bad and good text, and the weights of the logistic curve."""
@@ -101,8 +108,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_blocks(t.encode()) for t in batch.column(0).to_pylist()]
-            picked = [p[::max(1, len(p) // blocks_per_row)][:blocks_per_row] for p in parts]
+            picked = [_spread(_blocks(t.encode()), blocks_per_row) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(picked, pa.list_(pa.binary())), batch.column(1)], ["blocks", "label"])
 
     samples: tuple[list[bytes], list[bytes]] = ([], [])

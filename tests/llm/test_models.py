@@ -83,6 +83,15 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(docs, undecided).collect()} == {0.5}
 
 
+def test_dictionaries_see_the_end_of_texts(spark):
+    rng = random.Random(7)
+    ends = ["0123456789" * 2 + "zyxwvutsrq", "QWERTYUIOP" * 2 + "9876543210"]
+    texts = [sentence(rng, 600)[:512 * (4 + i % 3)] + ends[i % 2] * 10 for i in range(60)]  # 5 to 7 blocks
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    model = train_quality_model(frame(spark, list(enumerate(texts))), labels)
+    assert all(end.encode() in d for end, d in zip(ends, model.dictionaries, strict=True))
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(9)
     words = {d: [sentence(rng, 1) + d for _ in range(30)] for d in "pqr"}
