@@ -37,6 +37,8 @@ UNBOUNDED = Window.unboundedPreceding
 # A key is cut into at most this many buckets. Beyond that many full buckets (8
 # billion rows of one key by default) they grow evenly with the key.
 MAX_PIECES = 4096
+# The quantiles as one literal: thousands of them slow down the building of a plan.
+STEPS = ",".join(str(i / MAX_PIECES) for i in range(1, MAX_PIECES))
 # Cut points are looked up in two steps, among blocks and inside one.
 BLOCK = 64
 
@@ -49,8 +51,7 @@ def bucket_rows_setting(df: DataFrame, bucket_rows: int | None = None) -> int:
 
 def _cut_points(column: str, count: Column | str, rows: int) -> Column:
     """Aggregate: ascending values that cut ``column`` into runs of about ``rows`` rows."""
-    steps = [i / MAX_PIECES for i in range(1, MAX_PIECES)]
-    quantiles = F.percentile_approx(column, steps, F.lit(10 * MAX_PIECES))
+    quantiles = F.percentile_approx(column, F.expr(f"CAST(split('{STEPS}', ',') AS ARRAY<DOUBLE>)"), F.lit(10 * MAX_PIECES))
     pieces = F.least(F.ceil(count / F.lit(rows)), F.lit(MAX_PIECES)).cast("int")
     chosen = F.transform(F.sequence(F.lit(1), F.greatest(pieces - 1, F.lit(1))),
                          lambda i: F.get(quantiles, (i * MAX_PIECES / pieces).cast("int") - 1))
@@ -95,10 +96,11 @@ def with_range_bucket(df: DataFrame, column: str, bucket_rows: int | None = None
 
     The cut points come from one aggregate over the column, evaluated as a
     scalar subquery inside the plan, so nothing runs on the driver while the
-    query is being built.
+    query is being built. A table that fits one bucket is only counted.
     """
     rows = bucket_rows_setting(df, bucket_rows)
-    cuts = df.agg(_cut_points(column, F.count(column), rows).alias("cuts")).scalar()
+    large = df.agg(F.count(column).alias("n")).scalar() > rows
+    cuts = df.where(large).agg(_cut_points(column, F.count(column), rows).alias("cuts")).scalar()
     return (df.withColumn("_cuts", cuts)
             .withColumn(BUCKET, F.when(F.col(column).isNotNull(), _bucket(F.col("_cuts"), F.col(column)))).drop("_cuts"))
 
