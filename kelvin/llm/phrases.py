@@ -1,58 +1,141 @@
 """Phrases whose words stand together more often than their parts suggest.
 
 Every word is counted once, with the two words that follow it in its piece of
-text. Those windows are the only thing counted on the texts: shorter phrases are
-the windows' prefixes, and a rollup adds their counts up. Counts are exact.
+text. Those windows are all that is counted on the texts: shorter phrases are the
+windows' prefixes, and a rollup adds their counts up. Each task first counts the
+windows of a few megabytes of text, and all windows that start with the same two
+words then meet. Windows that turn out rare are folded into their prefixes there,
+so the rollup has little left to add. Counts are exact.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelvin.llm.columns import let
 from kelvin.llm.storage import written
 
 # Pieces end at these characters; words end at spaces and tabs too.
 ENDS = ".,;:!?\n\x0b\x0c\r"
+END = b"\xff"  # a byte that no text holds
+PLAIN = bytes.maketrans((ascii_uppercase + "\t" + ENDS).encode(), (ascii_lowercase + " ").encode() + END * len(ENDS))
 WORDS = ["first", "second", "third"]
+CHUNK_BYTES = 8 << 20
+CHUNK_WORDS = 1 << 20
 
 
-def word_windows(text: Column) -> Column:
-    """Each word with the next two of its piece; words after the piece's end are empty."""
-    plain = F.translate(text, ascii_uppercase + "\t" + ENDS, ascii_lowercase + " " + "\n" * len(ENDS))
-    words = F.filter(F.split(F.replace(plain, F.lit("\n"), F.lit(" \n ")), " "), lambda w: w != "")
+def fold_windows(words: np.ndarray, counts: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up equal windows, and fold those that occur less than ``least`` times into their prefixes.
 
-    def window(found: Column) -> Column:
-        return F.transform(found, lambda word, i: F.struct(
-            word.alias("first"), F.get(found, i + 1).alias("second"), F.get(found, i + 2).alias("third")))
-
-    return let(words, window)
-
-
-def counted_windows(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """How often each window of three words occurs in each language."""
-    inside = lambda word: F.when(F.col(word) != "\n", F.col(word)).otherwise("")
-    second = F.coalesce(inside("second"), F.lit(""))
-    third = F.when(second != "", F.coalesce(inside("third"), F.lit(""))).otherwise("")
-    return (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-                        F.inline(word_windows(F.coalesce(F.col(text_col).cast("string"), F.lit("")))))
-            .where(F.col("first") != "\n").select("lang", "first", second.alias("second"), third.alias("third"))
-            .groupBy("lang", *WORDS).agg(F.count(F.lit(1)).alias("n")))
-
-
-def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of one to three words that occur at least ``least`` times, and the words of each language."""
-    shorter = windows.rollup("lang", "first", "second").agg(F.sum("n").alias("n"), F.grouping_id().alias("cut"))
-    # The rollup's rows with cut 0 hold two words, with 1 one word, with 3 none.
-    frequent = (windows.where((F.col("third") != "") & (F.col("n") >= least))
-                .unionByName(shorter.where((F.col("cut") < 3) & (F.col("n") >= least) & ((F.col("cut") == 1) | (F.col("second") != "")))
-                             .select("lang", "first", F.coalesce("second", F.lit("")).alias("second"), F.lit("").alias("third"), "n")))
-    size = F.when(F.col("second") == "", 1).when(F.col("third") == "", 2).otherwise(3)
-    named = frequent.select("lang", F.rtrim(F.concat_ws(" ", *WORDS)).alias("phrase"), size.alias("size"), *WORDS, "n")
-    return named, shorter.where(F.col("cut") == 3).select("lang", F.col("n").alias("total"))
+    ``words`` has a row for each of a window's three words, as numbers below
+    ``size``; 0 stands for no word.
+    """
+    pairs, pair = np.unique(words[0].astype(np.int64) * size + words[1], return_inverse=True)
+    windows, place = np.unique(pair * size + words[2], return_inverse=True)
+    times, of_pair = np.bincount(place, counts).astype(np.int64), windows // size
+    pair_times = np.bincount(of_pair, times).astype(np.int64)
+    whole = (times >= least) & (windows % size > 0)
+    rest = pair_times - np.bincount(of_pair[whole], times[whole], len(pairs)).astype(np.int64)
+    known = (pair_times >= least) & (pairs % size > 0)
+    firsts, first = np.unique(pairs[~known] // size, return_inverse=True)
+    left = known & (rest > 0)
+    none = np.zeros(left.sum() + len(firsts), np.int64)
+    return np.array([np.concatenate([pairs[of_pair[whole]] // size, pairs[left] // size, firsts]),
+                     np.concatenate([pairs[of_pair[whole]] % size, pairs[left] % size, none[:len(firsts)]]),
+                     np.concatenate([windows[whole] % size, none])]), np.concatenate(
+                         [times[whole], rest[left], np.bincount(first, pair_times[~known], len(firsts)).astype(np.int64)])
+
+
+def text_windows(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Counted windows of some texts: the words, and each window's three as places among them."""
+    words = END.join(texts).translate(PLAIN).replace(END, b" " + END + b" ").split()
+    for start in range(0, len(words), CHUNK_WORDS):
+        part = pa.array([END, *words[start:start + CHUNK_WORDS + 2], END, END], pa.binary()).dictionary_encode()
+        code = part.indices.to_numpy().astype(np.int64)[1:]  # an end is 0
+        first, second, third = (code[i:i + min(CHUNK_WORDS, len(words) - start)] for i in range(3))
+        third = np.where(second > 0, third, 0)
+        inside = first > 0
+        found, counts = fold_windows(np.array([first, second, third])[:, inside], np.ones(inside.sum()), len(part.dictionary), 1)
+        yield [b"", *part.dictionary[1:].to_pylist()], found, counts
+
+
+def counted_windows(docs: DataFrame, least: int, text_col: str, lang_col: str) -> DataFrame:
+    """How often each window occurs in each language, with windows below ``least`` cut to a prefix.
+
+    A window's missing words are empty.
+    """
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strings = pa.list_(pa.string())
+
+    def blocks(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for words, found, counts in text_windows(texts):
+            marks = np.array(list(map(zlib.crc32, words)), np.int64)
+            part = (marks[found[0]] * 31 + marks[found[1]]) % parts
+            order = np.argsort(part, kind="stable")
+            own, starts = np.unique(part[order], return_index=True)
+            ends = pa.array(np.append(starts, len(order)), pa.int32())
+            names = pa.array(words, pa.binary()).cast(pa.string())
+            lists = [pa.ListArray.from_arrays(ends, names.take(pa.array(column[order]))) for column in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(own)), pa.array(own, pa.int32()), *lists, pa.ListArray.from_arrays(ends, pa.array(counts[order]))],
+                ["lang", "part", *WORDS, "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = {}
+        size = 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                held.setdefault(lang, []).append(text.as_py().encode())
+                size += len(held[lang][-1])
+                if size > CHUNK_BYTES:
+                    for own, texts in held.items():
+                        yield from blocks(own, texts)
+                    held, size = {}, 0
+        for own, texts in held.items():
+            yield from blocks(own, texts)
+
+    def folded(lang: str, group: list[pa.RecordBatch]) -> pa.RecordBatch:
+        values = [pa.concat_arrays([row.column(c).flatten() for row in group]) for c in (*WORDS, "n")]
+        coded = pa.concat_arrays([pa.array([""]), *values[:3]]).dictionary_encode()
+        found, counts = fold_windows(coded.indices.to_numpy()[1:].reshape(3, -1), values[3].to_numpy(), len(coded.dictionary), least)
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(counts)), *(coded.dictionary.take(pa.array(column)) for column in found), pa.array(counts)],
+            ["lang", *WORDS, "n"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, group = None, []
+        for batch in batches:
+            keys = list(zip(batch.column("part").to_pylist(), batch.column("lang").to_pylist(), strict=True))
+            for row, key in enumerate(keys):
+                if key != last and group:
+                    yield folded(last[1], group)
+                    group = []
+                last = key
+                group.append(batch.slice(row, 1))
+        if group:
+            yield folded(last[1], group)
+
+    lists = ", ".join(f"{w} array<string>" for w in WORDS)
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    return (texts.mapInArrow(count, f"lang string, part int, {lists}, n array<bigint>")
+            .repartition("part").sortWithinPartitions("part", "lang")
+            .mapInArrow(fold, "lang string, first string, second string, third string, n bigint"))
+
+
+def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
+    """Phrases of one to three words that occur at least ``least`` times, and each language's words as size 0."""
+    sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("cut"))
+    # The rollup cuts no word, one, two, all three, or the language as well.
+    size = F.when(F.col("cut") == 0, 3).when(F.col("cut") == 1, 2).when(F.col("cut") == 3, 1).when(F.col("cut") == 7, 0)
+    last = F.coalesce("third", "second", "first", F.lit("all"))
+    return (sums.withColumn("size", size).where(F.col("size").isNotNull() & (last != "") & ((F.col("n") >= least) | (F.col("size") == 0)))
+            .select("lang", F.concat_ws(" ", *WORDS).alias("phrase"), "size", *WORDS, "n"))
 
 
 def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int = 50, text_col: str = "text",
@@ -70,8 +153,8 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int
     A null text has no words, and a null language is named ``und``. Repeated rows
     count each time; other columns are ignored.
     """
-    phrases, totals = phrase_counts(counted_windows(docs, text_col, lang_col), least)
-    phrases, totals = written(phrases, "phrases"), written(totals, "words")
+    counted = written(phrase_counts(counted_windows(docs, least, text_col, lang_col), least), "phrases")
+    phrases, totals = counted.where("size > 0"), counted.where("size = 0").select("lang", F.col("n").alias("total"))
     pair = lambda a, b: F.concat_ws(" ", a, b)
     cut = lambda k, left, right: F.struct(F.lit(k).alias("k"), left.alias("left"), right.alias("right"))
     first, second, third = map(F.col, WORDS)
