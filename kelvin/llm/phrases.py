@@ -16,6 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,6 @@ def counted_windows(docs: DataFrame, least: int, text_col: str, lang_col: str) -
     A window's missing words are empty.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strings = pa.list_(pa.string())
 
     def blocks(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         for words, found, counts in text_windows(texts):
@@ -81,7 +81,8 @@ def counted_windows(docs: DataFrame, least: int, text_col: str, lang_col: str) -
             own, starts = np.unique(part[order], return_index=True)
             ends = pa.array(np.append(starts, len(order)), pa.int32())
             names = pa.array(words, pa.binary()).cast(pa.string())
-            lists = [pa.ListArray.from_arrays(ends, names.take(pa.array(column[order]))) for column in found]
+            # One string per column and part takes half the space of a list of words.
+            lists = [pc.binary_join(pa.ListArray.from_arrays(ends, names.take(pa.array(column[order]))), " ") for column in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(lang, len(own)), pa.array(own, pa.int32()), *lists, pa.ListArray.from_arrays(ends, pa.array(counts[order]))],
                 ["lang", "part", *WORDS, "n"])
@@ -101,9 +102,10 @@ def counted_windows(docs: DataFrame, least: int, text_col: str, lang_col: str) -
             yield from blocks(own, texts)
 
     def folded(lang: str, group: list[pa.RecordBatch]) -> pa.RecordBatch:
-        values = [pa.concat_arrays([row.column(c).flatten() for row in group]) for c in (*WORDS, "n")]
-        coded = pa.concat_arrays([pa.array([""]), *values[:3]]).dictionary_encode()
-        found, counts = fold_windows(coded.indices.to_numpy()[1:].reshape(3, -1), values[3].to_numpy(), len(coded.dictionary), least)
+        words = [pc.split_pattern(row.column(c), " ").flatten() for c in WORDS for row in group]
+        coded = pa.concat_arrays([pa.array([""]), *words]).dictionary_encode()
+        counts = np.concatenate([row.column("n").flatten().to_numpy() for row in group])
+        found, counts = fold_windows(coded.indices.to_numpy()[1:].reshape(3, -1), counts, len(coded.dictionary), least)
         return pa.RecordBatch.from_arrays(
             [pa.repeat(lang, len(counts)), *(coded.dictionary.take(pa.array(column)) for column in found), pa.array(counts)],
             ["lang", *WORDS, "n"])
@@ -121,9 +123,8 @@ def counted_windows(docs: DataFrame, least: int, text_col: str, lang_col: str) -
         if group:
             yield folded(last[1], group)
 
-    lists = ", ".join(f"{w} array<string>" for w in WORDS)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    return (texts.mapInArrow(count, f"lang string, part int, {lists}, n array<bigint>")
+    return (texts.mapInArrow(count, "lang string, part int, first string, second string, third string, n array<bigint>")
             .repartition("part").sortWithinPartitions("part", "lang")
             .mapInArrow(fold, "lang string, first string, second string, third string, n bigint"))
 
