@@ -90,6 +90,12 @@ def sessions(df: DataFrame, gap: int, key: str = "id", time: str = "ts", order:
             .withColumnRenamed("_sess", "_start"))
 
 
+def recent_means(df: DataFrame, order: Sequence[str], size: int, key: str = "id", value: str = "temp") -> DataFrame:
+    """Every row with ``cnt`` and ``avg_temp`` over itself and up to ``size - 1`` rows before it in ``order``."""
+    rows = with_recent(scan_by(df, [key], order, order[0]), value, size, "_recent")
+    return rows.withColumn("cnt", F.size("_recent").cast("bigint")).withColumn("avg_temp", mean_of(F.col("_recent"))).drop("_recent", BUCKET)
+
+
 def count_window_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order: str = "seq",
                          value: str = "temp", bucket_rows: int | None = None) -> DataFrame:
     """At every ``slide``-th row of a key, the mean of its last ``size`` rows (fewer at first).

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.functions.parse import with_parsed
 from kelvin.functions.strings import number_text
-from kelvin.plans.sql_fragments import DISTINCT_READINGS, number_text as sql_number_text
-from kelvin.sources.tables import distinct_messages, readings, stored_temps
+from kelvin.plans.sql_fragments import DISTINCT_READINGS, number_text as sql_number_text, parsed_lines
+from kelvin.sources.tables import distinct_messages, lines, readings, stored_temps
 
 
 def latest_temps(df: DataFrame) -> DataFrame:
@@ -102,3 +103,34 @@ WITH l AS (SELECT id, arg_max(temp, seq) AS latest FROM sensor_readings
 SELECT s.id, s.temp AS stored_temp, l.latest AS latest_temp, l.latest - s.temp AS drift
 FROM sensor_temp s LEFT JOIN l ON s.id = l.id
 """
+
+
+def sensor_summaries(parsed: DataFrame) -> DataFrame:
+    """Per sensor: message count, newest reading and record high, with what orders equal times.
+
+    ``parsed`` has ``topic_part, offset, arrived_at`` and the parsed fields.
+    """
+    newest = F.max(F.struct(F.col("_timestamp").alias("last_timestamp"), F.unix_micros("arrived_at").alias("last_arrived"),
+                            F.col("topic_part").alias("last_part"), F.col("offset").alias("last_offset"),
+                            F.col("_temperature").alias("last_temp")))
+    record = F.max(F.struct(F.col("_temperature").alias("temp"), F.bitwise_not("_timestamp").alias("age")))
+    return (parsed.groupBy(F.col("_id").alias("id"))
+            .agg(F.count(F.lit(1)).alias("readings"), newest.alias("_new"), record.alias("_top"))
+            .select("id", "readings", "_new.*", F.col("_top.temp").alias("max_temp"), F.bitwise_not("_top.age").alias("max_timestamp")))
+
+
+def topic_sensor_store(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`kelvin.streaming.stores.start_sensor_store` keeps: one row per sensor."""
+    sent = distinct_messages(lines(spark, root, "topic_part", "offset", "arrived_at", "value"))
+    return sensor_summaries(with_parsed(sent, finite_only=True).where("_valid")).select(
+        "id", "readings", "last_timestamp", "last_temp", "max_temp", "max_timestamp")
+
+
+SENSOR_STORE_SQL = f"""
+SELECT id, count(*) AS readings, max(timestamp) AS last_timestamp,
+       arg_max(temperature, (timestamp, arrived_at, topic_part, "offset")) AS last_temp,
+       max(temperature) AS max_temp, arg_max(timestamp, (temperature, -timestamp::HUGEINT)) AS max_timestamp
+FROM {parsed_lines(exact_fields=False, finite_only=True)}
+JOIN (SELECT DISTINCT topic_part, "offset", arrived_at FROM sensor_lines) USING (topic_part, "offset")
+WHERE valid GROUP BY id
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kelvin.functions.udfs import average
 from kelvin.operators import windows as W
-from kelvin.operators.rolling import mean_of, scan_by, with_recent
 from kelvin.plans.sql_fragments import CLEAN_READINGS, DISTINCT_READINGS
 from kelvin.sources.tables import clean_readings, distinct_messages, readings
 
@@ -211,11 +210,8 @@ GROUP BY id, block HAVING count(*) = 10
 
 def over_rows(spark: SparkSession, root: str, rows: int = 3) -> DataFrame:
     """Per sensor, count and mean over each reading and the two before it in event-time order."""
-    scan = scan_by(_clean(spark, root), ["id"], ["ts", "seq"], "ts")
-    out = with_recent(scan, "temp", rows, "_recent")
-    return out.select("seq", "id", F.timestamp_seconds("ts").alias("rt"),
-                      F.size("_recent").cast("bigint").alias("cnt"),
-                      mean_of(F.col("_recent")).alias("avg_temp"))
+    return W.recent_means(_clean(spark, root), ["ts", "seq"], rows).select(
+        "seq", "id", F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")
 
 
 ROW_FRAME_SQL = f"""

@@ -9,7 +9,7 @@ failure leaves the same state.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -97,3 +97,31 @@ def upsert_rows(df: DataFrame, connect: Callable[[], object], table: str, key: s
         finally:
             conn.close()
     df.select(key, value).foreachPartition(write)
+
+
+def merge_rows(df: DataFrame, connect: Callable[[], object], table: str, key: str, merged: Mapping[str, str],
+               batch_id: int, batch: int = BATCH, placeholder: str = "?") -> None:
+    """Merge one micro-batch into a database table; a repeated batch changes nothing.
+
+    ``merged`` says what each column of an existing row becomes, in SQL over the
+    stored row (by the table's name) and the new one (``excluded``). The row's column
+    ``batch`` keeps the number of the last batch merged into it, and is written by the
+    same statement: a batch that is repeated after a failure finds its number
+    there. ``df`` has one row per key; the table needs a unique key, and a database
+    with ``INSERT ... ON CONFLICT``.
+    """
+    columns = [key, *merged]
+    changes = ", ".join(f"{c} = {sql}" for c, sql in merged.items())
+    statement = (f"INSERT INTO {table} ({', '.join(columns)}, batch) VALUES ({', '.join([placeholder] * (len(columns) + 1))}) "
+                 f"ON CONFLICT ({key}) DO UPDATE SET {changes}, batch = excluded.batch WHERE {table}.batch < excluded.batch")
+
+    def write(rows: Iterator) -> None:
+        conn = connect()
+        try:
+            cur = conn.cursor()
+            for chunk in _chunks(rows, batch):
+                cur.executemany(statement, [(*row, batch_id) for row in chunk])
+                conn.commit()
+        finally:
+            conn.close()
+    df.select(*columns).foreachPartition(write)

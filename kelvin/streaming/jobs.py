@@ -1,50 +1,33 @@
-"""Stateful stream jobs and their sinks.
-
-Per-key state is kept with ``applyInPandasWithState``: each micro-batch
-hands a key's new rows to a small function together with the key's state;
-rows are sorted by arrival order inside the function, and rows at or before
-the last arrival already applied (redelivered copies) are skipped. Arrival
-order must grow across micro-batches for each key, as it does for an offset
-or an event id.
+"""Stream jobs whose state Spark keeps, and their sinks.
+
+Windows, timers of equal length and copies are left to Spark's own operators. Two
+jobs fold a sensor's readings one by one, with ``applyInPandasWithState``: they
+take the new readings of a micro-batch in arrival order, and skip those at or
+before the last one applied, so arrival order must grow from one micro-batch to the
+next. Ordered jobs that also report late rows are in :mod:`kelvin.streaming.ordered_jobs`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kelvin.functions.strings import split_keep_leading
+from kelvin.sources.tables import clean_readings
 
 
-def _running_count(order: str):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, last = state.get if state.exists else (0, None)
-        pdf = pd.concat(list(batches)).drop_duplicates(subset=[order]).sort_values(order)
-        if last is not None:
-            pdf = pdf[pdf[order] > last]
-        if len(pdf):
-            counts = range(n + 1, n + 1 + len(pdf))
-            out = pdf.assign(n=list(counts))
-            state.update((n + len(pdf), int(pdf[order].iloc[-1])))
-            yield out
-    return fn
-
-
-def running_counts(stream: DataFrame, key: str = "id", order: str = "seq",
-                   columns: tuple[str, ...] = ("seq", "id")) -> DataFrame:
-    """Number each key's rows 1, 2, 3 in arrival order, with the count kept as state.
-
-    ``stream`` must already be limited to the rows that count.
-    """
-    schema = ", ".join(f"{c} {dict(stream.dtypes)[c]}" for c in columns) + ", n bigint"
-    return (stream.select(*columns).groupBy(key)
-            .applyInPandasWithState(_running_count(order), schema,
-                                    "n long, last long", "append", GroupStateTimeout.NoTimeout))
+def _in_order(batches: Iterator[pd.DataFrame], order: str, after: int | None, *columns: str) -> Iterator[tuple]:
+    """A key's new rows in ``order``, once each: only the named columns are held, as plain arrays."""
+    parts = [[batch[c].to_numpy() for c in (order, *columns)] for batch in batches]
+    ranks, *values = map(np.concatenate, zip(*parts, strict=True))
+    for i in np.unique(ranks, return_index=True)[1].tolist():
+        if after is None or ranks[i] > after:
+            yield int(ranks[i]), *(v[i].item() for v in values)
 
 
 def write_batches(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -64,65 +47,6 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return writer.start(path)
 
 
-def start_running_count(readings_stream: DataFrame, path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Resumable per-sensor running count: stop it at any point and start it
-    again with the same checkpoint; the output equals one uninterrupted run."""
-    rows = readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
-                                 & F.col("temp").isNotNull() & ~F.isnan("temp"))
-    return write_batches(running_counts(rows), path, checkpoint, trigger)
-
-
-def _word_counts():
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, last_line, last_pos = state.get if state.exists else (0, -1, -1)
-        pdf = pd.concat(list(batches)).drop_duplicates(subset=["line_id", "pos"]).sort_values(["line_id", "pos"])
-        newer = (pdf["line_id"] > last_line) | ((pdf["line_id"] == last_line) & (pdf["pos"] > last_pos))
-        pdf = pdf[newer]
-        if len(pdf):
-            out = pdf.assign(n=range(n + 1, n + 1 + len(pdf)))
-            state.update((n + len(pdf), int(pdf["line_id"].iloc[-1]), int(pdf["pos"].iloc[-1])))
-            yield out[["line_id", "pos", "word", "n"]]
-    return fn
-
-
-def running_word_counts(lines_stream: DataFrame) -> DataFrame:
-    """Per token of a line stream (``line_id``, ``value``): its word's running count."""
-    tokens = lines_stream.select("line_id", F.posexplode(split_keep_leading("value", " ")).alias("pos", "word"))
-    return (tokens.groupBy("word")
-            .applyInPandasWithState(_word_counts(), "line_id long, pos int, word string, n long",
-                                    "n long, line long, pos long", "append", GroupStateTimeout.NoTimeout))
-
-
-def _jumps(threshold: float):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_temp, last_seq = state.get if state.exists else (None, None)
-        pdf = pd.concat(list(batches)).drop_duplicates(subset=["seq"]).sort_values("seq")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if not len(pdf):
-            return
-        temps = pdf["temp"].tolist()
-        prev = [last_temp] + temps[:-1]
-        pdf = pdf.assign(last_temp=prev)
-        hit = pdf[pdf["last_temp"].notna() & ((pdf["temp"] - pdf["last_temp"]).abs() >= threshold)]
-        state.update((float(temps[-1]), int(pdf["seq"].iloc[-1])))
-        if len(hit):
-            yield hit.rename(columns={"ts": "timestamp"})[["seq", "id", "timestamp", "last_temp", "temp"]]
-    return fn
-
-
-def jump_alerts(readings_stream: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Stream of readings differing from the sensor's previous one by at least
-    ``threshold``; the last temperature per sensor is kept as state."""
-    rows = readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
-                                 & F.col("temp").isNotNull() & ~F.isnan("temp"))
-    return (rows.select("seq", "id", "ts", "temp").groupBy("id")
-            .applyInPandasWithState(_jumps(threshold),
-                                    "seq long, id string, timestamp long, last_temp double, temp double",
-                                    "temp double, seq long", "append", GroupStateTimeout.NoTimeout))
-
-
 def start_append_only(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                       trigger: dict | None = None) -> StreamingQuery:
     """Write an insert-only result as an append stream.
@@ -151,8 +75,7 @@ def windowed_count_avg(readings_stream: DataFrame, size: str = "10 seconds",
     With a watermark ``delay`` behind the greatest event time, each window
     is emitted once in append mode when the watermark passes its end.
     """
-    rows = (readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
-                                  & F.col("temp").isNotNull() & ~F.isnan("temp"))
+    rows = (clean_readings(readings_stream)
             .withColumn("rt", F.timestamp_seconds("ts"))
             .withWatermark("rt", delay)
             .dropDuplicatesWithinWatermark(["seq"]))
@@ -161,6 +84,20 @@ def windowed_count_avg(readings_stream: DataFrame, size: str = "10 seconds",
             .select("id", "cnt", "avg_temp", F.col("window.end").alias("window_end")))
 
 
+def session_counts(readings_stream: DataFrame, gap: int = 60, delay: str = "2 seconds") -> DataFrame:
+    """Readings per sensor and event-time session; a pause of more than ``gap`` seconds ends one.
+
+    Open sessions lie in Spark's state store. A late reading joins the session it
+    belongs to, or merges two. A session is written once the watermark has passed it.
+    """
+    rows = (readings_stream.where("id is not null and ts is not null").withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+            .dropDuplicatesWithinWatermark(["seq"]))
+    # Times are whole seconds, so half a second more lets a pause of exactly ``gap`` continue a session.
+    window = F.session_window("rt", f"{gap * 1000 + 500} milliseconds")
+    return (rows.groupBy("id", window).agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("_last"))
+            .select("id", F.col("session_window.start").alias("session_start"), F.timestamp_seconds(F.col("_last") + gap).alias("session_end"), "cnt"))
+
+
 def distinct_stream(df: DataFrame, ident: tuple[str, ...] = ("seq",), event_time: str | None = None,
                     delay: str | None = None) -> DataFrame:
     """Drop redelivered copies from a stream.
@@ -187,10 +124,7 @@ def _rising(interval: int):
                 fired.append(int(due))
             due = None
         else:
-            pdf = pd.concat(list(batches)).drop_duplicates(subset=["seq"]).sort_values("seq")
-            if last_seq is not None:
-                pdf = pdf[pdf["seq"] > last_seq]
-            for t, temp, seq in zip(pdf["ts"].tolist(), pdf["temp"].tolist(), pdf["seq"].tolist()):
+            for seq, t, temp in _in_order(batches, "seq", last_seq, "ts", "temp"):
                 if due is not None and due <= t:
                     fired.append(int(due))
                     due = None
@@ -219,8 +153,7 @@ def rising_alerts(readings_stream: DataFrame, interval: int = 10, delay: str = "
     time, or when the event-time watermark passes it.
     """
     from kelvin.operators.alerts import rise_message
-    rows = (readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
-                                  & F.col("temp").isNotNull() & ~F.isnan("temp"))
+    rows = (clean_readings(readings_stream)
             .withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
             .select("seq", "id", "ts", "temp", "rt"))
     alerts = (rows.groupBy("id")
@@ -245,19 +178,11 @@ def event_timers(readings_stream: DataFrame, delay_seconds: int = 10, lateness:
             .select("id", "timer_ts", "readings"))
 
 
-def partition_running_counts(lines_stream: DataFrame) -> DataFrame:
-    """Running message count per topic partition, kept as state per partition."""
-    return running_counts(lines_stream, key="topic_part", order="offset", columns=("topic_part", "offset"))
-
-
 def _average_changelog():
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, count, avg, last_seq = state.get if state.exists else (0.0, 0, None, None)
-        pdf = pd.concat(list(batches)).drop_duplicates(subset=["seq"]).sort_values("seq")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
         out_seq, out_add, out_avg = [], [], []
-        for seq, temp in zip(pdf["seq"].tolist(), pdf["temp"].tolist()):
+        for seq, temp in _in_order(batches, "seq", last_seq, "temp"):
             total += temp
             count += 1
             new = total / count
@@ -268,7 +193,7 @@ def _average_changelog():
                 out_add += [False, True]
                 out_avg += [avg, new]
             avg, last_seq = new, seq
-        if len(pdf):
+        if count:
             state.update((total, count, avg, last_seq))
         if out_seq:
             yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "is_add": out_add,
@@ -280,42 +205,9 @@ def average_changelog(readings_stream: DataFrame) -> DataFrame:
     """Changelog of each sensor's running mean temperature: an add for the first
     reading, then a retraction and an add whenever the mean changes. The sum,
     count and current mean per sensor are kept as state."""
-    rows = readings_stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
-                                 & F.col("temp").isNotNull() & ~F.isnan("temp"))
+    rows = clean_readings(readings_stream)
     return (rows.select("seq", "id", "temp").groupBy("id")
             .applyInPandasWithState(_average_changelog(),
                                     "seq long, is_add boolean, id string, avgTemp double",
                                     "total double, count long, avg double, seq long", "append",
                                     GroupStateTimeout.NoTimeout))
-
-
-def _processing_timers(delay_ms: int):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.hasTimedOut:
-            fire_at = state.get[0]
-            state.remove()
-            yield pd.DataFrame({"kind": ["timer"], "id": [sensor], "seq": pd.Series([None], dtype="Int64"),
-                                "length": pd.Series([None], dtype="Int32"),
-                                "at_ms": pd.Series([fire_at], dtype="int64")})
-            return
-        pdf = pd.concat(list(batches))
-        now = state.getCurrentProcessingTimeMs()
-        state.update((now + delay_ms,))
-        state.setTimeoutDuration(delay_ms)
-        yield pd.DataFrame({"kind": "element", "id": sensor, "seq": pdf["seq"].astype("Int64"),
-                            "length": pd.Series([len(sensor)] * len(pdf), dtype="Int32"),
-                            "at_ms": pd.Series([now] * len(pdf), dtype="int64")})
-    return fn
-
-
-def processing_timers(readings_stream: DataFrame, delay_seconds: int = 5) -> DataFrame:
-    """Per reading its id length (``kind`` = element); per sensor a wall-clock
-    timer ``delay_seconds`` after its latest reading, whose firing emits a
-    ``kind`` = timer row with the firing time. Timer times come from the
-    processing-time clock the state store hands the function."""
-    rows = readings_stream.where(F.col("id").isNotNull()).select("seq", "id")
-    return (rows.groupBy("id")
-            .applyInPandasWithState(_processing_timers(delay_seconds * 1000),
-                                    "kind string, id string, seq long, length int, at_ms long",
-                                    "fire_at long", "append", GroupStateTimeout.ProcessingTimeTimeout))

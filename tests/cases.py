@@ -1,6 +1,6 @@
 """Jobs paired with the SQL statement of their result."""
 
-from kelvin.plans import lateness, messages, readings, sinks, state, windows, words
+from kelvin.plans import lateness, messages, readings, reports, settings, sinks, state, windows, words
 
 ORACLE_CASES = [
     (messages.partition_running_count, messages.PARTITION_RUNNING_COUNT_SQL),
@@ -73,6 +73,12 @@ ORACLE_CASES = [
     (windows.daily_coldest_reading, windows.DAILY_COLDEST_SQL),
     (sinks.stored_temp_drift, sinks.STORED_TEMP_DRIFT_SQL),
     (windows.sensor_silence_alert, windows.SILENCES_SQL),
+    (settings.overheat_episodes, settings.OVERHEAT_EPISODES_SQL),
+    (settings.site_hourly_temps, settings.SITE_HOURLY_TEMPS_SQL),
+    (reports.hourly_late_impact, reports.HOURLY_LATE_IMPACT_SQL),
+    (reports.daily_exposure, reports.DAILY_EXPOSURE_SQL),
+    (reports.topic_feed_report, reports.TOPIC_FEED_REPORT_SQL),
+    (sinks.topic_sensor_store, sinks.SENSOR_STORE_SQL),
 ]
 
 # Jobs built on the bucketed ordered scan; run again with tiny buckets so the
@@ -86,5 +92,6 @@ SCAN_CASES = [
         "keyed_list_state", "keyed_reducing_state", "stream_word_count", "csv_sensor_count_avg",
         "jump_alert", "rising_alert", "count_window_sliding", "rolling_max", "rolling_max_by", "rolling_reduce",
         "over_rows", "sensor_silence_alert", "watermark_bounded", "watermark_ascending", "allowed_lateness",
-        "late_side_output", "coldest_reading_late_data"}
+        "late_side_output", "coldest_reading_late_data", "overheat_episodes", "site_hourly_temps", "daily_exposure",
+        "hourly_late_impact", "topic_feed_report"}
 ]

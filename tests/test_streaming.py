@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from kelvin.plans import readings, state, words
+from kelvin.plans import readings, state, windows
 from kelvin.streaming import jobs
-from kelvin.streaming.sources import READINGS_SCHEMA, TEXT_SCHEMA, parquet_stream
+from kelvin.streaming.sources import READINGS_SCHEMA, parquet_stream
 
 
 def write_chunks(spark, src, folder, order, chunks):
@@ -29,51 +29,6 @@ def rows(df, *cols):
     return sorted((tuple(norm(v) for v in r) for r in df.select(*cols).collect()), key=str)
 
 
-def test_running_count_resumes_without_loss_or_doubles(spark, scratch):
-    root = data_dir("sf0.001")
-    src = spark.read.parquet(f"{root}/sensor_readings.parquet")
-    inbox, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
-    stage = os.path.join(scratch, "stage")
-    write_chunks(spark, src, stage, "seq", 4)
-    files = sorted((f for f in os.listdir(stage) if f.endswith(".parquet")),
-                   key=lambda f: os.path.getmtime(os.path.join(stage, f)))
-    os.makedirs(inbox)
-    for start, stop in ((0, 2), (2, 3), (3, 4)):
-        for f in files[start:stop]:
-            os.link(os.path.join(stage, f), os.path.join(inbox, f))
-        q = jobs.start_running_count(parquet_stream(spark, inbox, READINGS_SCHEMA, 1), out, ckpt)
-        q.awaitTermination(300)
-        q.stop()
-    got = spark.read.parquet(out).select("seq", "id", "n")
-    assert got.count() == got.select("seq").distinct().count()
-    assert rows(got, "seq", "id", "n") == rows(state.keyed_running_count(spark, root), "seq", "id", "n")
-
-
-def test_running_word_count_stream(spark, scratch):
-    root = data_dir("sf0.001")
-    src = spark.read.parquet(f"{root}/text_lines.parquet")
-    inbox, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
-    write_chunks(spark, src, inbox, "line_id", 3)
-    stream = jobs.running_word_counts(parquet_stream(spark, inbox, TEXT_SCHEMA, 1))
-    q = (stream.writeStream.format("memory").queryName("word_counts_stream")
-         .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    got = spark.table("word_counts_stream")
-    assert rows(got, "line_id", "pos", "word", "n") == rows(words.stream_word_count(spark, root),
-                                                            "line_id", "pos", "word", "n")
-
-
-def test_jump_alert_stream(spark, scratch):
-    root = data_dir("odd")
-    src = spark.read.parquet(f"{root}/sensor_readings.parquet")
-    inbox, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
-    write_chunks(spark, src, inbox, "seq", 3)
-    q = jobs.write_batches(jobs.jump_alerts(parquet_stream(spark, inbox, READINGS_SCHEMA, 1)), out, ckpt)
-    q.awaitTermination(300)
-    cols = ("seq", "id", "timestamp", "last_temp", "temp")
-    assert rows(spark.read.parquet(out), *cols) == rows(state.jump_alert(spark, root), *cols)
-
-
 def test_append_output_refuses_updating_result(spark, scratch):
     root = data_dir("sf0.001")
     inbox = os.path.join(scratch, "in")
@@ -151,7 +106,7 @@ def test_rising_alert_stream_matches_batch_on_ordered_input(spark, scratch):
     assert [(i, t - t0) for i, t in got] == [("a", 10), ("a", 22), ("b", 30)]
 
 
-def test_event_timer_and_partition_count_streams(spark, scratch):
+def test_event_timer_stream(spark, scratch):
     root = data_dir("sf0.001")
     inbox = os.path.join(scratch, "in")
     src = spark.read.parquet(f"{root}/sensor_readings.parquet")
@@ -169,18 +124,6 @@ def test_event_timer_and_partition_count_streams(spark, scratch):
     assert all(expected.get(k) == v for k, v in got.items())
     assert {k: v for k, v in expected.items() if k[1] < last} == {k: v for k, v in got.items() if k[1] < last}
 
-    lines_in = os.path.join(scratch, "lines")
-    lines = spark.read.parquet(f"{root}/sensor_lines.parquet")
-    write_chunks(spark, lines, lines_in, "offset", 3)
-    from kelvin.streaming.sources import LINES_SCHEMA
-    counts = jobs.partition_running_counts(parquet_stream(spark, lines_in, LINES_SCHEMA, 1))
-    out = os.path.join(scratch, "counts")
-    q = jobs.write_batches(counts, out, os.path.join(scratch, "ckpt2"))
-    q.awaitTermination(300)
-    from kelvin.plans.messages import partition_running_count
-    assert rows(spark.read.parquet(out), "topic_part", "offset", "n") == \
-        rows(partition_running_count(spark, root), "topic_part", "offset", "n")
-
 
 def test_late_data_streams_equal_batch(spark, scratch):
     from kelvin.plans import lateness as batch_lateness
@@ -213,26 +156,16 @@ def test_average_changelog_stream_matches_batch(spark, scratch):
     assert rows(spark.read.parquet(out), *cols) == rows(state.retract_stream(spark, root), *cols)
 
 
-def test_processing_timers_fire_after_input(spark, scratch):
+def test_sessions_merge_in_a_stream(spark, scratch):
+    root = data_dir("sf0.001")
+    src = spark.read.parquet(f"{root}/sensor_readings.parquet")
     inbox = os.path.join(scratch, "in")
-    # Made-up readings of two sensors.
-    data = [(1, "a", 10, 1.0, None), (2, "bb", 11, 2.0, None), (3, "a", 12, 3.0, None)]
-    spark.createDataFrame(data, READINGS_SCHEMA).coalesce(1).write.parquet(inbox)
-    stream = jobs.processing_timers(parquet_stream(spark, inbox, READINGS_SCHEMA), delay_seconds=1)
-    q = (stream.writeStream.format("memory").queryName("proc_timers").outputMode("append")
-         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(processingTime="500 milliseconds")
-         .start())
-    import time
-    deadline = time.time() + 60
-    while time.time() < deadline:
-        if spark.table("proc_timers").where("kind = 'timer'").count() >= 2:
-            break
-        time.sleep(0.5)
-    q.stop()
-    got = spark.table("proc_timers").collect()
-    elements = sorted((r.seq, r.id, r.length) for r in got if r.kind == "element")
-    assert elements == [(1, "a", 1), (2, "bb", 2), (3, "a", 1)]
-    timers = {r.id: r.at_ms for r in got if r.kind == "timer"}
-    set_at = {r.id: r.at_ms for r in got if r.kind == "element"}
-    assert set(timers) == {"a", "bb"}
-    assert all(timers[k] == set_at[k] + 1000 for k in timers)
+    write_chunks(spark, src, inbox, "seq", 2)
+    # A made-up later reading moves the watermark past every session.
+    spark.createDataFrame([(10 ** 12, "end", 10 ** 10, 1.0, None)], READINGS_SCHEMA).write.mode("append").parquet(inbox)
+    stream = jobs.session_counts(parquet_stream(spark, inbox, READINGS_SCHEMA, 1), delay="10 days")
+    q = (stream.writeStream.format("memory").queryName("sessions").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    columns = ("id", "session_start", "session_end", "cnt")
+    assert rows(spark.table("sessions"), *columns) == rows(windows.session_count(spark, root), *columns)
