@@ -19,7 +19,7 @@ from kelvin.llm.storage import new_folder
 from kelvin.llm.tokens import encoder, id_lists, text_slices, vocabulary_path
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "snappy",
     "orc.stripe.size": str(64 << 20),
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",
@@ -62,9 +62,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_starts(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: the number of ids in all files before it."""
-    totals = read_token_files(spark, path).groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    """One row per file: the number of ids in all files before it, in the order of document ids."""
+    totals = read_token_files(spark, path).groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
+    before = Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1)
     return totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
 
 
