@@ -23,13 +23,13 @@ from kelvin.llm import context_tree as tree
 from kelvin.llm.storage import written
 from kelvin.llm.words import word_hashes
 
-CHUNK_BYTES = 64 << 20
+CHUNK_BYTES = 12 << 20
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 12
 # A gram and its row in a slice fit one integer.
 DEEPEST = 5
-# Parts of the tree; contexts with the same last two bytes share one.
-PARTS = 256
+# The tree is cut into parts of about so many grams; contexts with the same last two bytes share one.
+PART_GRAMS = 250_000
 END_WORD = 1
 GRAM, WORD = 0, 1
 
@@ -97,7 +97,8 @@ def _top_levels(parts: DataFrame) -> dict[int, tree.Level]:
 
 def _gram_values(grams: DataFrame, depth: int) -> DataFrame:
     """Log10 probability of every listed gram under the tree of the training counts."""
-    parts = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(PARTS)))
+    count = 1 + grams.count() // PART_GRAMS
+    parts = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(count)))
 
     def below(rows: pd.DataFrame) -> pd.DataFrame:
         levels, weighted = tree.subtree(rows["key"].to_numpy(), rows["n"].to_numpy(), 2, depth)
