@@ -76,16 +76,6 @@ def test_near_copies_share_a_component(spark, words):
     assert len(set(expected.values())) < len(expected)
 
 
-def test_components_of_chains_and_stars(spark):
-    rng = random.Random(2)
-    chain = [(i, i + 1) for i in range(60)]
-    star = [(1000, 1000 + i) for i in range(1, 80)]
-    edges = chain + star + [(5, 5), (2000, 2001), (2001, 2000)]
-    rng.shuffle(edges)
-    found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(1000, 1080), 1000), 2000: 2000, 2001: 2000}
-
-
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(500):
@@ -121,3 +111,11 @@ def test_empty_tables(spark):
     docs = frame(spark, [])
     for operator in (exact_duplicates, near_duplicates, drop_near_duplicates, remove_repeats):
         assert operator(docs).count() == 0
+
+
+@pytest.mark.parametrize("task_edges", [3, 500_000])
+def test_components_of_chains_and_stars(spark, task_edges):
+    edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(59, 3), (5, 5), (900, 901), (901, 900)]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(8), task_edges).collect()
+    expected = {i: 100 for i in range(100, 161)} | {i: 3 for i in (3, 7, *range(20, 60))} | {900: 900, 901: 900}
+    assert sorted(map(tuple, found)) == sorted(expected.items())
