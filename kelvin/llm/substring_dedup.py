@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvin.llm.storage import written
@@ -90,6 +90,27 @@ def comparable(pieces: list[tuple[object, int, bytes, int]], length: int) -> lis
     return joined
 
 
+def repeated_pieces(pieces: list[tuple[object, int, bytes]], length: int) -> list[tuple[object, int, bytes]]:
+    """What remains of pieces of text without the bytes whose strings of ``length`` occur only once."""
+    raw = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
+    sizes = np.array([len(p[2]) for p in pieces])
+    ends = np.cumsum(sizes)
+    at = np.arange(len(raw) - length + 1)
+    at = at[at + length <= np.repeat(ends, sizes)[at]]
+    wide = gram_hashes(raw, 6)
+    hashes = sum((mix(wide[at + c] + np.uint64(i)) for i, c in enumerate([*range(0, length - 64, 64), length - 64])), np.uint64(0))
+    _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    starts = at[times[place] > 1]
+    if not len(starts):
+        return []
+    owner = np.searchsorted(ends, starts, "right")
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(starts) > length) | (np.diff(owner) > 0))))
+    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] + length
+    offset = (ends - sizes)[owner[new]]
+    return [(pieces[o][0], pieces[o][1] + a, pieces[o][2][a:b])
+            for o, a, b in zip(owner[new].tolist(), (first - offset).tolist(), (last - offset).tolist(), strict=True)]
+
+
 def repeated_parts(pieces: list[tuple[object, int, bytes]], length: int) -> list[tuple[object, int, int]]:
     """Parts of pieces of text (id, start, bytes) covered by strings that occur in an earlier piece."""
     text = b"\xff".join(p[2] for p in pieces)  # a byte that no text holds
@@ -115,6 +136,19 @@ def repeated_parts(pieces: list[tuple[object, int, bytes]], length: int) -> list
     return [tuple(p) for p in parts]
 
 
+def sorted_repeats(pieces: list[tuple[object, int, bytes]], length: int) -> list[tuple[object, int, int]]:
+    """Like ``repeated_parts``, where equal pieces are sorted once: all but the first are repeats as a whole."""
+    firsts: dict[bytes, tuple[object, int]] = {}
+    parts = []
+    for doc, start, piece in sorted(repeated_pieces(pieces, length)):
+        if piece in firsts:
+            parts.append((doc, start, start + len(piece)))
+        else:
+            firsts[piece] = doc, start
+    differing = repeated_pieces([(*place, piece) for piece, place in firsts.items()], length) if firsts else []
+    return parts + (repeated_parts(differing, length) if differing else [])
+
+
 def cut_parts(text: bytes, parts: list[tuple[int, int]]) -> tuple[bytes, int]:
     """The text without its parts, and how many separate runs were removed."""
     gone = np.zeros(len(text) + 2, np.int8)
@@ -148,8 +182,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                      pa.repeat(i, len(at)), pa.array(at.astype(np.int32))], ["key", "around", "id", "at"])
 
     marked = texts.where("id is not null").mapInArrow(mark, f"key bigint, around bigint, id {kind}, at int")
-    twice = marked.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-    members = written(marked.join(twice.select("key", "differ"), "key"), "anchors")
+    alike = Window.partitionBy("key")
+    members = written(marked.select("*", F.count(F.lit(1)).over(alike).alias("n"), (F.min("around").over(alike) != F.max("around").over(alike)).alias(
+        "differ")).where("n > 1").drop("n"), "anchors")
     firsts = written(members.groupBy("key", "around").agg(
         F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("differ").alias("differ")), "surroundings")
     same = members.join(firsts.where("n > 1").select("key", "around", "first"), ["key", "around"]).where(
@@ -178,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 
         def found() -> pa.RecordBatch:
             alike = comparable(group, length) if len(group) > 1 else []
-            parts = repeated_parts(alike, length) if alike else []
+            parts = sorted_repeats(alike, length) if alike else []
             columns = list(zip(*parts, strict=True)) or [[], [], []]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (id_type, pa.int32(), pa.int32()), strict=True)], ["id", "start", "end"])
