@@ -23,7 +23,7 @@ from kelvin.llm import context_tree as tree
 from kelvin.llm.storage import written
 from kelvin.llm.words import word_hashes
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 32 << 20
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 12
 # A gram and its row in a slice fit one integer.
@@ -73,8 +73,8 @@ def _listed(depth: int):
             found[GRAM].append(_count([tree.grams(t, depth) for t in texts], marks))
             found[WORD].append(_count([_words(t) for t in texts], marks))
         out = []
-        for kind, parts in found.items():
-            keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        for kind in (GRAM, WORD):
+            keys, counts = map(np.concatenate, zip(*found.pop(kind), strict=True))
             order = np.argsort(keys)
             distinct, total = _add_up(keys[order], counts[order])
             out.append(pa.table({"chunk": np.full(len(distinct), key[0].as_py(), np.int32), "kind": np.full(len(distinct), kind, np.int32),
