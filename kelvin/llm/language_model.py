@@ -23,7 +23,7 @@ from kelvin.llm import context_tree as tree
 from kelvin.llm.storage import written
 from kelvin.llm.words import word_hashes
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 12
 # A gram and its row in a slice fit one integer.
