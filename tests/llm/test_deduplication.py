@@ -119,3 +119,20 @@ def test_components_of_chains_and_stars(spark, task_edges):
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(8), task_edges).collect()
     expected = {i: 100 for i in range(100, 161)} | {i: 3 for i in (3, 7, *range(20, 60))} | {900: 900, 901: 900}
     assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_groups_may_cross_batches_and_partitions(spark, batch_rows):
+    rows = [(i, "Hot text" if i % 3 == 0 else f"text {i % 50}" if i % 3 == 1 else None) for i in range(600)]
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(lowered(text), []).append(i)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        got = exact_duplicates(frame(spark, rows).repartition(5)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [
+        (i, min(groups[lowered(t)]), len(groups[lowered(t)])) for i, t in rows]
