@@ -1,7 +1,7 @@
 """Message topics through Spark's Kafka connector.
 
-The connector ships separately from Spark; these helpers fail with a clear
-message when it is missing. Messages carry no key.
+The connector ships separately from Spark, which says how to deploy it when it is
+missing. Messages carry no key.
 """
 
 from __future__ import annotations
