@@ -42,6 +42,9 @@ def test_rules_equal_a_plain_version(spark):
         assert r.common_chars == menus[0] * len(re.sub(r"\s", "", menu))
         assert r.kept == (not r.base_failed and r.common_chars < 0.5 * r.word_chars)
     assert sum(r.kept for r in rows) == 42
+    left = [(i, "\n".join(line for line in (t or "").split("\n") if source != "shop" or line.lower() not in menu.lower().split("\n")))
+            for i, source, t in texts]
+    assert sorted((r.doc_id or -1, r.left_text) for r in rows) == sorted((i or -1, t) for i, t in left)
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
