@@ -51,9 +51,9 @@ def hot_readings(events: DataFrame, default: float, gap: int) -> DataFrame:
     return rows.where("_was.hot").select("id", "ts", "kind", "rank", "temp", (~follows).alias("starts"))
 
 
-def episodes(hot: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    """One row per run of hot readings: its first reading, times, length and peak."""
-    scan = scan_by(hot, ["id"], ["ts", "rank"], "ts", bucket_rows)
+def episodes(hot: DataFrame, bucket_rows: int | None = None, count: int | None = None) -> DataFrame:
+    """One row per run of hot readings: its first reading, times, length and peak. ``count`` bounds their number."""
+    scan = scan_by(hot, ["id"], ["ts", "rank"], "ts", bucket_rows, count=count)
     start = F.when(F.col("starts"), F.struct("ts", "rank"))
     rows = scan.rows.withColumn("_own", F.max(start).over(scan.frame()))
     carried = scan.carry([F.max(start).alias("_last")], lambda w: [F.max("_last").over(before(w)).alias("_carried")])

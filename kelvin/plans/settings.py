@@ -19,7 +19,7 @@ def overheat_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Episodes in which a sensor stayed above the threshold set for it at that time."""
     changes = threshold_changes(commands(spark, root), DEFAULT_THRESHOLD)
     events = merged_events(clean_readings(readings(spark, root)), changes)
-    return episodes(hot_readings(events, DEFAULT_THRESHOLD, EPISODE_GAP))
+    return episodes(hot_readings(events, DEFAULT_THRESHOLD, EPISODE_GAP), count=events.count())
 
 
 OVERHEAT_EPISODES_SQL = f"""
