@@ -8,6 +8,7 @@ from kelvin.plans.catalog import JOBS
 
 QUERIES = [
     "sensor_silence_alert",
+    "retract_stream",
 ]
 
 
