@@ -9,31 +9,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.sources.tables import distinct_messages
+from kelvin.operators.tasks import dealt
 
 
-def by_key(df: DataFrame, n: int, key: str = "id", out: str = "partition") -> DataFrame:
+def one_per_message(df: DataFrame, ident: str) -> DataFrame:
+    """Drop copies of a message (identical rows) in tasks of bounded size."""
+    return dealt(df, ident).dropDuplicates()
+
+
+def by_key(df: DataFrame, n: int, key: str = "id", ident: str = "seq", out: str = "partition") -> DataFrame:
     """Hash-partition into ``n`` partitions so equal keys (nulls included) share one.
 
-    Copies of a message share its key, so they are dropped inside the
-    partitions after the one shuffle.
+    A hot key makes its partition large, so copies are dropped before: the
+    partitions only pass their rows on and keep none in memory.
     """
-    return distinct_messages(df.repartition(n, key)).withColumn(out, F.spark_partition_id())
+    return one_per_message(df, ident).repartition(n, key).withColumn(out, F.spark_partition_id())
 
 
 def spread(df: DataFrame, n: int, ident: str = "seq", out: str = "partition") -> DataFrame:
     """Spread rows over ``n`` partitions regardless of key.
 
     Rows are hashed on the message id, which spreads a hot key evenly, keeps
-    the assignment deterministic when a task is retried, and lets copies of a
-    message meet for the dedupe in the same shuffle.
+    the assignment deterministic when a task is retried. Copies are dropped before,
+    as ``n`` partitions may be too few to hold their rows in memory.
     """
-    return distinct_messages(df.repartition(n, ident)).withColumn(out, F.spark_partition_id())
+    return one_per_message(df, ident).repartition(n, ident).withColumn(out, F.spark_partition_id())
 
 
-def gather(df: DataFrame, out: str = "partition") -> DataFrame:
+def gather(df: DataFrame, ident: str = "seq", out: str = "partition") -> DataFrame:
     """Move every row into a single partition (meant for already reduced results)."""
-    return distinct_messages(df).repartition(1).withColumn(out, F.spark_partition_id())
+    return one_per_message(df, ident).repartition(1).withColumn(out, F.spark_partition_id())
 
 
 def per_task(df: DataFrame, schema: str, process: Callable[[pd.DataFrame, int, object], pd.DataFrame],

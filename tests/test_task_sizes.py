@@ -9,6 +9,7 @@ from kelvin.plans.catalog import JOBS
 QUERIES = [
     "sensor_silence_alert",
     "retract_stream",
+    "partition_by_key",
 ]
 
 
