@@ -10,6 +10,7 @@ QUERIES = [
     "sensor_silence_alert",
     "retract_stream",
     "partition_by_key",
+    "partition_shuffle",
 ]
 
 
