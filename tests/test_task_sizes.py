@@ -11,6 +11,7 @@ QUERIES = [
     "retract_stream",
     "partition_by_key",
     "partition_shuffle",
+    "session_count",
 ]
 
 
