@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kelvin.operators.rolling import mean_of, scan_by, with_previous, with_recent, with_running_count
 from kelvin.operators.scan import BUCKET, before
+from kelvin.operators.tasks import dealt
 
 
 def window_start(seconds: Column | str, size: int) -> Column:
@@ -35,7 +36,7 @@ def grouped_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     it for fine-grained keys (short windows); coarse keys are better served by
     a distinct followed by a partially aggregated group-by.
     """
-    return df.repartition(*keys).dropDuplicates()
+    return dealt(df, *keys).dropDuplicates()
 
 
 def tumbling(df: DataFrame, size: int, aggs: Sequence[Column], key: str = "id",

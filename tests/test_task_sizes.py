@@ -12,6 +12,7 @@ QUERIES = [
     "partition_by_key",
     "partition_shuffle",
     "session_count",
+    "tumble_apply",
 ]
 
 
