@@ -13,6 +13,7 @@ QUERIES = [
     "partition_shuffle",
     "session_count",
     "tumble_apply",
+    "keyed_reducing_state",
 ]
 
 
