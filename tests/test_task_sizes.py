@@ -14,6 +14,7 @@ QUERIES = [
     "session_count",
     "tumble_apply",
     "keyed_reducing_state",
+    "tumble_sum",
 ]
 
 
