@@ -15,6 +15,7 @@ QUERIES = [
     "tumble_apply",
     "keyed_reducing_state",
     "tumble_sum",
+    "event_timer",
 ]
 
 
