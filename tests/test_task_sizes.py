@@ -16,6 +16,7 @@ QUERIES = [
     "keyed_reducing_state",
     "tumble_sum",
     "event_timer",
+    "tumble_count",
 ]
 
 
