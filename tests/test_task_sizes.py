@@ -17,6 +17,7 @@ QUERIES = [
     "tumble_sum",
     "event_timer",
     "tumble_count",
+    "site_hourly_temps",
 ]
 
 
