@@ -18,6 +18,7 @@ QUERIES = [
     "event_timer",
     "tumble_count",
     "site_hourly_temps",
+    "rolling_max_by",
 ]
 
 
