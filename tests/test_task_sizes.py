@@ -19,6 +19,7 @@ QUERIES = [
     "tumble_count",
     "site_hourly_temps",
     "rolling_max_by",
+    "overheat_episodes",
 ]
 
 
