@@ -20,6 +20,7 @@ QUERIES = [
     "site_hourly_temps",
     "rolling_max_by",
     "overheat_episodes",
+    "daily_exposure",
 ]
 
 
