@@ -21,6 +21,7 @@ QUERIES = [
     "rolling_max_by",
     "overheat_episodes",
     "daily_exposure",
+    "keyed_list_state",
 ]
 
 
