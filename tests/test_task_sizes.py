@@ -22,6 +22,7 @@ QUERIES = [
     "overheat_episodes",
     "daily_exposure",
     "keyed_list_state",
+    "rolling_max",
 ]
 
 
