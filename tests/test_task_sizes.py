@@ -23,6 +23,7 @@ QUERIES = [
     "daily_exposure",
     "keyed_list_state",
     "rolling_max",
+    "window_udaf",
 ]
 
 
