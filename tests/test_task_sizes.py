@@ -24,6 +24,7 @@ QUERIES = [
     "keyed_list_state",
     "rolling_max",
     "window_udaf",
+    "count_window_tumbling",
 ]
 
 
