@@ -25,6 +25,7 @@ QUERIES = [
     "rolling_max",
     "window_udaf",
     "count_window_tumbling",
+    "keyed_running_count",
 ]
 
 
