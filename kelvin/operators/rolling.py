@@ -48,7 +48,7 @@ def with_previous(scan: KeyedScan, value: str, out: str, df: DataFrame | None =
     carried = scan.carry(
         [F.max_by(F.col(value), order_struct).alias("_blast")],
         lambda w: [F.lag("_blast", 1).over(w).alias("_pprev")],
-        source=base, before_shuffle=df is None)
+        source=base)
     return (scan.attach(local, carried)
             .withColumn(out, F.when(F.col("_lfirst"), F.col("_pprev")).otherwise(F.col("_lag")))
             .drop("_lag", "_lfirst", "_pprev"))
@@ -86,8 +86,7 @@ def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str =
         [F.max(value).alias("_bmax"), F.min(F.struct(F.col(order), F.col(time))).alias("_bfirst")],
         lambda w: [F.max("_bmax").over(before(w)).alias("_pmax"),
                    F.min("_bfirst").over(w.rowsBetween(UNBOUNDED, Window.unboundedFollowing))
-                   .getField(time).alias("_first_time")],
-        before_shuffle=True)
+                   .getField(time).alias("_first_time")])
     return (scan.attach(local, carried)
             .select(order, key, F.col("_first_time").alias("timestamp"),
                     F.greatest("_pmax", "_lmax").alias("temperature")))
@@ -100,7 +99,7 @@ def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: st
     best = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("o"), F.col(time).alias("t"))
     local = scan.rows.withColumn("_lbest", F.max(best).over(scan.frame()))
     carried = scan.carry([F.max(best).alias("_bbest")],
-                         lambda w: [F.max("_bbest").over(before(w)).alias("_pbest")], before_shuffle=True)
+                         lambda w: [F.max("_bbest").over(before(w)).alias("_pbest")])
     win = F.greatest("_pbest", "_lbest")
     return (scan.attach(local, carried)
             .select(order, key, win.getField("t").alias("timestamp"),

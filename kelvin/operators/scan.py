@@ -24,20 +24,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kelvin.operators.tasks import dealt
+from kelvin.operators.tasks import dealt, task_rows
 
 BUCKET = "_bucket"
-# Target rows per bucket over all keys; a (key, bucket) group never exceeds it
-# by much, so each stays well inside one task's memory. The session setting
-# ``kelvin.scan.bucketRows`` overrides it.
-DEFAULT_BUCKET_ROWS = 1 << 19
+# A (key, bucket) group holds about a task's rows divided by this. Buckets are dealt
+# to tasks by hash: with few large ones, some task gets several, and the more tasks
+# there are the fuller the fullest is. The session setting ``kelvin.scan.bucketRows``
+# overrides the resulting number of rows.
+BUCKETS_PER_TASK = 8
 BUCKET_ROWS_CONF = "kelvin.scan.bucketRows"
 
 UNBOUNDED = Window.unboundedPreceding
 
 
-# A key is cut into at most this many buckets. Beyond that many full buckets (2
-# billion rows of one key by default) they grow evenly with the key.
+# A key is cut into at most this many buckets. Beyond that many full buckets (270
+# million rows of one key by default) they grow evenly with the key.
 MAX_PIECES = 4096
 # The quantiles as one literal: thousands of them slow down the building of a plan.
 STEPS = ",".join(str(i / MAX_PIECES) for i in range(1, MAX_PIECES))
@@ -47,7 +48,8 @@ BLOCK = 64
 
 def bucket_rows_setting(df: DataFrame, bucket_rows: int | None = None) -> int:
     if bucket_rows is None:
-        bucket_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+        spark = df.sparkSession
+        bucket_rows = int(spark.conf.get(BUCKET_ROWS_CONF, str(task_rows(spark) // BUCKETS_PER_TASK)))
     return max(1, bucket_rows)
 
 
@@ -161,8 +163,9 @@ class KeyedScan:
         receives the across-bucket window and returns the carried columns.
         With ``before_shuffle`` the summary is aggregated from the input
         before the row shuffle, so Spark combines it map-side and only the
-        small partial results move; use it for aggregates that redelivered
-        copies cannot change (max, min, max-by) over input columns.
+        small partial results move; use it for numbers that redelivered copies
+        cannot change (max, min) over input columns. For structs and strings
+        Spark would first sort all that a task reads from the files, in memory.
         """
         base = self.source if before_shuffle else (self.rows if source is None else source)
         s = base.groupBy(*self.keys, BUCKET).agg(*summary)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from kelvin.operators.rolling import scan_by
 from kelvin.plans.catalog import JOBS
 
 QUERIES = [
@@ -43,3 +45,25 @@ def test_tasks_follow_the_number_of_readings(spark, scratch, capsys, query):
         spark.conf.unset("kelvin.taskRows")
     tasks = re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION", capsys.readouterr().out)
     assert max(map(int, tasks)) == 40
+
+
+def test_busy_keys_fill_all_tasks_alike(spark):
+    rows = spark.range(60_000).selectExpr("id AS seq", "if(id % 3 = 0, id, id % 5) AS id")
+    spark.conf.set("kelvin.taskRows", "1000")
+    try:
+        tasks = scan_by(rows, ["id"], ["seq"], "seq").rows.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("kelvin.taskRows")
+    assert sum(t["count"] for t in tasks) == 60_000
+    assert max(t["count"] for t in tasks) < 2000
+
+
+@pytest.mark.parametrize("query", ["rolling_max_by", "rolling_max", "session_count", "daily_exposure", "overheat_episodes"])
+def test_no_task_sorts_what_it_reads_from_files(spark, scratch, capsys, query):
+    spark.createDataFrame([], "seq bigint, id string, ts bigint, temp double").write.parquet(f"{scratch}/sensor_readings.parquet")
+    spark.createDataFrame([], "cmd_id bigint, id string, issued_at timestamp, op string, name string, value string").write.parquet(
+        f"{scratch}/sensor_commands.parquet")
+    JOBS[query](spark, scratch).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan
+    assert not re.search(r"Sort(?:(?!Exchange).)*FileScan", plan, re.DOTALL)
